@@ -83,11 +83,30 @@ def split(df: DataFrame, weights=(0.7, 0.3), seed: int = SEED) -> tuple[DataFram
     return train, test
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Training input with at least one partition per core.
+
+    Forest training runs one task per partition for every tree level; a small
+    input read from a single file would otherwise train on one core. Large
+    inputs already have more partitions than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Memory each training task may use for the split statistics of one group of
+# nodes. Deep trees are grown in more, smaller groups instead of holding a
+# large histogram per concurrent task; the grown trees are the same.
+AGGREGATION_MB = 64
+
+
 def forest(num_trees: int = 10, max_depth: int = 10, features: str = "indexedFeatures") -> RandomForestRegressor:
     """Regression forest with Spark's defaults otherwise: variance impurity,
     bootstrap samples, 32 bins; seeded."""
     return RandomForestRegressor(labelCol="label", featuresCol=features, numTrees=num_trees,
-                                 maxDepth=max_depth, seed=SEED)
+                                 maxDepth=max_depth, seed=SEED, maxMemoryInMB=AGGREGATION_MB)
 
 
 def vector_indexer(input_col: str = "selectedFeatures") -> VectorIndexer:

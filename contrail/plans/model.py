@@ -13,10 +13,7 @@ that order.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
-
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,7 +115,7 @@ def _prepared(spark: SparkSession, tables_dir: str) -> Prepared:
     selected = M.SlotSelectorModel(s.layout, s.slots).transform(data)
     indexed = M.vector_indexer().fit(selected).transform(selected).select("indexedFeatures", "label")
     train, test = M.split(indexed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = M.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     return Prepared(s, train, test)
 
 
@@ -197,7 +194,7 @@ def run_flight_delay_model(spark: SparkSession, tables_dir: str) -> ModelRun:
     profile = flight_profile_report(spark, tables_dir)
     data = M.labelled(_complete(spark, tables_dir))
     train, test = M.split(data)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = M.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     rf = M.forest()
     cv_model = M.cross_validator(M.sound_pipeline(rf), rf).fit(train)
     g = M.grid_result(cv_model, rf)
