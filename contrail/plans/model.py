@@ -127,12 +127,20 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, slot int, importance double")
 
 
+# Cross-validated grids already fitted in this session, by tables folder: the
+# grid, best-model, hold-out and metrics reports all describe the same 21
+# forest fits, so they share one.
+_FITTED_GRIDS: dict[tuple[str, str], tuple] = {}
+
+
 def _grid(spark: SparkSession, tables_dir: str):
-    p = _prepared(spark, tables_dir)
-    rf = M.forest()
-    cv = M.cross_validator(rf, rf)
-    cv_model = cv.fit(p.train)
-    return p, rf, cv_model, M.grid_result(cv_model, rf)
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _FITTED_GRIDS:
+        p = _prepared(spark, tables_dir)
+        rf = M.forest()
+        cv_model = M.cross_validator(rf, rf).fit(p.train)
+        _FITTED_GRIDS[key] = (p, rf, cv_model, M.grid_result(cv_model, rf))
+    return _FITTED_GRIDS[key]
 
 
 def forest_grid_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
