@@ -172,6 +172,7 @@ def tail_turnarounds(records: DataFrame, planes: DataFrame) -> DataFrame:
         "CRSDepTime", "FlightNum", "origin",
         parse_decimal("DepDelay").alias("dep_delay"),
         F.lag(parse_decimal("ArrDelay")).over(w).alias("prev_arr_delay"),
+        tidy_code("UniqueCarrier").alias("carrier"),
     )
 
 
@@ -254,3 +255,45 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs, accuracy: int
     q = F.percentile_approx(value, list(probs), accuracy)
     out = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
     return out.select(group, "n", *[F.col("__q")[i].alias(f"p{int(round(p * 100))}") for i, p in enumerate(probs)])
+
+
+def carrier_concentration(records: DataFrame) -> DataFrame:
+    """Per origin airport: flown departures, the number of carriers, the
+    leading carrier's share and the Herfindahl-Hirschman index (sum of squared
+    carrier shares, 1.0 for a single carrier).
+
+    Departures are counted per (airport, carrier) first, so the second
+    aggregate sees one row per carrier at each airport, however dominant the
+    hub is.
+    """
+    per = (records.where(F.col("Cancelled") == 0)
+           .groupBy(tidy_code("Origin").alias("airport"), tidy_code("UniqueCarrier").alias("carrier"))
+           .agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n").over(Window.partitionBy("airport"))
+    shares = per.withColumn("share", F.col("n") / total)
+    return (shares.groupBy("airport")
+            .agg(F.sum("n").alias("departures"), F.count(F.lit(1)).alias("carriers"),
+                 F.max("share").alias("top_share"), F.sum(F.col("share") * F.col("share")).alias("hhi")))
+
+
+def delay_propagation(turnarounds: DataFrame, late_minutes: float = 15.0) -> DataFrame:
+    """Per carrier, among aircraft legs that follow an earlier leg the same day:
+    how often a late departure follows a late arrival versus an on-time one.
+
+    ``turnarounds`` is the output of :func:`tail_turnarounds` with the carrier
+    of each leg. A leg is late when its delay is at least ``late_minutes``.
+    """
+    legs = turnarounds.where(F.col("prev_arr_delay").isNotNull() & F.col("dep_delay").isNotNull())
+    prev_late = F.col("prev_arr_delay") >= late_minutes
+    late = F.col("dep_delay") >= late_minutes
+    out = (legs.groupBy("carrier")
+           .agg(F.count(F.lit(1)).alias("legs"),
+                F.count_if(prev_late).cast("bigint").alias("after_late"),
+                F.count_if(prev_late & late).cast("bigint").alias("late_after_late"),
+                F.count_if(~prev_late).cast("bigint").alias("after_on_time"),
+                F.count_if(~prev_late & late).cast("bigint").alias("late_after_on_time")))
+    return out.select(
+        "carrier", "legs", "after_late", "late_after_late", "after_on_time", "late_after_on_time",
+        F.try_divide(F.col("late_after_late").cast("double"), F.col("after_late")).alias("p_late_after_late"),
+        F.try_divide(F.col("late_after_on_time").cast("double"), F.col("after_on_time")).alias("p_late_after_on_time"),
+    )

@@ -69,7 +69,21 @@ def plane_age_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tail_turnaround_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delays.tail_turnarounds(distinct_flights(spark, tables_dir), read_table(spark, tables_dir, "planes"))
+    return (delays.tail_turnarounds(distinct_flights(spark, tables_dir), read_table(spark, tables_dir, "planes"))
+            .drop("carrier"))
+
+
+def delay_propagation_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often an aircraft's late arrival is followed by a late departure on
+    its next leg, per carrier, against legs that follow an on-time arrival."""
+    legs = delays.tail_turnarounds(distinct_flights(spark, tables_dir), read_table(spark, tables_dir, "planes"))
+    return delays.delay_propagation(legs)
+
+
+def airport_carrier_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin airport: departures, carriers, the leading carrier's share
+    and the Herfindahl-Hirschman index of carrier shares."""
+    return delays.carrier_concentration(distinct_flights(spark, tables_dir))
 
 
 def daily_airport_movements(spark: SparkSession, tables_dir: str) -> DataFrame:

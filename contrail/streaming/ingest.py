@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from contrail.sources.csv_files import (
     STAGED_COLUMNS,
-    _qualified,
     classify_lines,
     number_scanned_lines,
     parse_flight_fields,
+    root_path,
     write_staged,
 )
 
@@ -28,7 +28,7 @@ def ingest_flight_files(spark: SparkSession, source: str, dest: str, checkpoint:
     """Stage the files now present under ``source`` (a folder or glob) that no
     earlier run has taken, then stop; call again to pick up later files.
     Returns the staged table as read back."""
-    root = _qualified(spark, source.split("*")[0].split("{")[0].rstrip("/") or "/")
+    root = root_path(source)
     quarantine = quarantine or dest.rstrip("/") + "_quarantine"
     reader = spark.readStream.format("text")
     if max_files:
