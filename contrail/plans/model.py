@@ -13,21 +13,24 @@ that order.
 from __future__ import annotations
 
 from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import model as M
 from contrail.operators.features import (
-    category_index as index_levels,
+    FeatureLayout,
     edges_table,
     encode_scalars,
+    fit_distance_bins,
     fit_layout,
-    one_hot_levels as one_hot,
 )
+from contrail.operators.features import category_index as index_levels
+from contrail.operators.features import one_hot_levels as one_hot
 from contrail.operators.selection import chi_square_scores as score_slots
 from contrail.operators.selection import selected_slots, slot_categories, top_slots
-from contrail.plans.cleaned import complete_flight_rows
+from contrail.plans.cleaned import complete_flight_rows, flight_profile_report
 
 
 def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +38,6 @@ def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distance_bin_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from contrail.operators.features import fit_distance_bins
     return edges_table(spark, fit_distance_bins(_complete(spark, tables_dir)))
 
 
@@ -64,7 +66,7 @@ def feature_vector_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 @dataclass
 class Selection:
     complete: DataFrame
-    layout: object
+    layout: FeatureLayout
     encoded: DataFrame
     scores: DataFrame
     slots: list[int]
@@ -198,7 +200,6 @@ def run_flight_delay_model(spark: SparkSession, tables_dir: str) -> ModelRun:
     """The whole job: clean, profile, split, then cross-validate the full
     pipeline (selection, indexing, forest refitted per fold), refit the best
     setting on all training rows and score the held-out rows."""
-    from contrail.plans.cleaned import flight_profile_report
     profile = flight_profile_report(spark, tables_dir)
     data = M.labelled(_complete(spark, tables_dir))
     train, test = M.split(data)
