@@ -111,14 +111,15 @@ def add_day_of_year(df: DataFrame, out: str = "DayOfYear") -> DataFrame:
     return df.withColumn(out, day_of_year(y, m, d))
 
 
-def clean_flights(raw: DataFrame) -> DataFrame:
+def clean_flights(raw: DataFrame, key: str | None = None) -> DataFrame:
     """Raw on-time records → the cleaned model table.
 
     Keeps the sixteen model inputs, drops cancelled flights, parses the numeric
     text columns, requires an arrival delay and appends DayOfYear. Repeated
-    input rows stay repeated.
+    input rows stay repeated. A ``key`` column, if given, is carried along
+    unchanged (it is never profiled, pruned or used as a feature).
     """
-    df = select_columns(raw, MODEL_INPUT_COLUMNS)
+    df = raw.select(*resolve_columns(raw, MODEL_INPUT_COLUMNS), *([key] if key else []))
     df = filter_flag(df, "Cancelled", 0)
     df = cast_numeric(df, NUMERIC_COLUMNS)
     df = require_target(df, TARGET)
@@ -196,6 +197,11 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     return df.na.drop(how="any")
 
 
-def complete_rows(clean: DataFrame) -> DataFrame:
-    """Pruned columns and complete rows only: what the model trains on."""
+def complete_rows(clean: DataFrame, key: str | None = None) -> DataFrame:
+    """Pruned columns and complete rows only: what the model trains on. A
+    ``key`` column is carried along and never pruned."""
+    if key:
+        pruned = prune_columns(clean.drop(key))
+        kept = clean.select(*pruned.columns, key)
+        return drop_incomplete_rows(kept)
     return drop_incomplete_rows(prune_columns(clean))

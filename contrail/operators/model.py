@@ -20,7 +20,7 @@ from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import TARGET
@@ -77,12 +77,37 @@ def labelled(complete: DataFrame) -> DataFrame:
     return complete.withColumn("label", F.col(TARGET).cast("double")).drop(TARGET)
 
 
-def split(df: DataFrame, weights=(0.7, 0.3), seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Seeded random split; every row lands in exactly one part."""
-    train, test = df.randomSplit(list(weights), seed)
+ROW_KEY = "row_key"
+FOLD = "fold"
+
+
+def uniform(key: str, seed: int) -> Column:
+    """A number in [0, 1) drawn from a seeded hash of a row key: the same row
+    gets the same number however the data is partitioned or ordered."""
+    return F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
+
+
+def split(df: DataFrame, train_share: float = 0.7, seed: int = SEED,
+          key: str | None = ROW_KEY) -> tuple[DataFrame, DataFrame]:
+    """Seeded random split; every row lands in exactly one part.
+
+    With a row key the draw is a hash of the key, so the split does not depend
+    on partitioning (one row per key; repeated records have distinct keys).
+    Without one, ``randomSplit`` is used, whose draw follows the partitioning.
+    """
+    if key and key in df.columns:
+        u = uniform(key, seed)
+        return df.where(u < train_share), df.where(u >= train_share)
+    train, test = df.randomSplit([train_share, 1 - train_share], seed)
     return train, test
 
 
+def with_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED, key: str = ROW_KEY) -> DataFrame:
+    """Add ``fold`` (0..folds-1) from a hash of the row key salted differently
+    from the split, for CrossValidator's ``foldCol``."""
+    return df.withColumn(FOLD, F.floor(uniform(key, seed + 1) * folds).cast("int"))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Training input with at least one partition per core.
 
@@ -120,9 +145,14 @@ def rmse_evaluator() -> RegressionEvaluator:
 
 
 def cross_validator(estimator, rf: RandomForestRegressor, num_trees=NUM_TREES_GRID,
-                    max_depth=MAX_DEPTH_GRID, folds: int = FOLDS) -> CrossValidator:
-    return CrossValidator(estimator=estimator, estimatorParamMaps=grid(rf, num_trees, max_depth),
-                          evaluator=rmse_evaluator(), numFolds=folds, seed=SEED)
+                    max_depth=MAX_DEPTH_GRID, folds: int = FOLDS, fold_col: str | None = FOLD) -> CrossValidator:
+    """Grid search by mean held-out RMSE; with ``fold_col`` the folds come from
+    that column (see :func:`with_folds`) instead of a partition-dependent draw."""
+    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid(rf, num_trees, max_depth),
+                        evaluator=rmse_evaluator(), numFolds=folds, seed=SEED)
+    if fold_col:
+        cv.setFoldCol(fold_col)
+    return cv
 
 
 @dataclass

@@ -4,7 +4,7 @@ cleaning itself, the column profile, and the checks that decide pruning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import hhmm_hour, tidy_code
@@ -152,24 +152,51 @@ def flight_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     the report shows them. The others get n, mean, stddev, min and max when
     numeric, and the candidates their correlation with arrival delay. Rows
     with column_name '*' count the rows at each stage.
+
+    Apart from the pruning decision, the whole report takes three passes: one
+    aggregate over the cleaned rows for every count, summary, correlation and
+    stage count, one grouped pass for the distinct counts, and a one-column
+    count over the raw records.
     """
     w, all_null, constant = _pruned(spark, tables_dir)
-    kept = w.drop(*all_null, *constant)
+    kept = [c for c in w.columns if c not in all_null and c not in constant]
+    types = dict(w.dtypes)
+    rows = F.count(F.lit(1))
+
+    def entry(column: str, metric: str, value) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), F.lit(metric).alias("metric"),
+                        value.cast("double").alias("value"))
 
-    def long(df: DataFrame, metrics: list[str]) -> DataFrame:
-        return df.select("column_name", F.inline(F.array(*[
-            F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics
-        ])))
-
-    nulls = long(profiling.null_counts(w), ["n_null"])
-    distinct = long(profiling.distinct_counts(w), ["n_distinct"])
-    summary = long(profiling.describe(kept, profiling.numeric_columns(kept)), ["n", "mean", "stddev", "min", "max"])
-    corr = (profiling.target_correlation(kept, TARGET, cleaning.present(kept, CORRELATION_CANDIDATES))
-            .select("column_name", F.lit("corr_arrdelay").alias("metric"), F.col("corr").alias("value")))
-    stages = (stage_row_counts(spark, tables_dir)
-              .select(F.lit("*").alias("column_name"), F.concat(F.lit("rows_"), "stage").alias("metric"),
-                      F.col("n_rows").cast("double").alias("value")))
-    return nulls.unionByName(distinct).unionByName(summary).unionByName(corr).unionByName(stages)
+    complete = F.lit(True)
+    for c in kept:
+        ok = F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            ok = ok & ~F.isnan(F.col(c))
+        complete = complete & ok
+    entries = [entry(c, "n_null", F.count_if(F.col(c).isNull())) for c in w.columns]
+    for c in kept:
+        if types[c] in profiling.NUMERIC_TYPES:
+            x = F.col(c).cast("double")
+            n = F.count(x)
+            entries += [entry(c, "n", n), entry(c, "mean", F.avg(x)),
+                        entry(c, "stddev", F.when(n >= 2, F.stddev_samp(x))),
+                        entry(c, "min", F.min(x)), entry(c, "max", F.max(x))]
+    y = F.col(TARGET).cast("double")
+    for c in cleaning.present(w.select(*kept), CORRELATION_CANDIDATES):
+        x = F.col(c).cast("double")
+        denom = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
+        entries.append(entry(c, "corr_arrdelay", F.when(denom > 0, F.regr_sxy(y, x) / denom)))
+    entries += [entry("*", "rows_with_target", rows), entry("*", "rows_complete", F.count_if(complete))]
+    fused = w.agg(F.array(*entries).alias("e")).select(F.inline("e"))
+
+    distinct = profiling.distinct_counts(w).select(
+        "column_name", F.lit("n_distinct").alias("metric"), F.col("n_distinct").cast("double").alias("value"))
+    raw = read_table(spark, tables_dir, "flight_rows", ["Cancelled"])
+    stages = raw.agg(F.array(
+        entry("*", "rows_read", rows),
+        entry("*", "rows_not_cancelled", F.count_if(F.col("Cancelled") == 0)),
+    ).alias("e")).select(F.inline("e"))
+    return fused.unionByName(distinct).unionByName(stages)
 
 
 def flight_sql_view(spark: SparkSession, tables_dir: str, query: str | None = None,

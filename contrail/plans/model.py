@@ -30,11 +30,23 @@ from contrail.operators.features import category_index as index_levels
 from contrail.operators.features import one_hot_levels as one_hot
 from contrail.operators.selection import chi_square_scores as score_slots
 from contrail.operators.selection import selected_slots, slot_categories, top_slots
-from contrail.plans.cleaned import complete_flight_rows, flight_profile_report
+from contrail.operators.cleaning import clean_flights, complete_rows
+from contrail.plans.cleaned import flight_profile_report
+from contrail.session import materialize, read_table
 
 
 def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return complete_flight_rows(spark, tables_dir)
+    """Complete rows with a stable ``row_key`` (source file name and row
+    position), written once as a work table that every later pass reads.
+
+    The key makes the train/test split and the folds independent of how the
+    data happens to be partitioned; it is never a feature.
+    """
+    raw = (read_table(spark, tables_dir, "flight_rows")
+           .withColumn(M.ROW_KEY, F.concat_ws(":", F.col("_metadata.file_name"),
+                                              F.col("_metadata.row_index").cast("string"))))
+    complete = complete_rows(clean_flights(raw, key=M.ROW_KEY), key=M.ROW_KEY)
+    return materialize(spark, complete, "complete-flight-rows")
 
 
 def distance_bin_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,9 +127,10 @@ def _prepared(spark: SparkSession, tables_dir: str) -> Prepared:
     s = _selection(spark, tables_dir)
     data = M.labelled(s.complete)
     selected = M.SlotSelectorModel(s.layout, s.slots).transform(data)
-    indexed = M.vector_indexer().fit(selected).transform(selected).select("indexedFeatures", "label")
+    indexed = (M.vector_indexer().fit(selected).transform(selected)
+               .select("indexedFeatures", "label", M.ROW_KEY))
     train, test = M.split(indexed)
-    train = M.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = M.spread(M.with_folds(train)).persist(StorageLevel.MEMORY_AND_DISK)
     return Prepared(s, train, test)
 
 
@@ -203,7 +216,7 @@ def run_flight_delay_model(spark: SparkSession, tables_dir: str) -> ModelRun:
     profile = flight_profile_report(spark, tables_dir)
     data = M.labelled(_complete(spark, tables_dir))
     train, test = M.split(data)
-    train = M.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = M.spread(M.with_folds(train)).persist(StorageLevel.MEMORY_AND_DISK)
     rf = M.forest()
     cv_model = M.cross_validator(M.sound_pipeline(rf), rf).fit(train)
     g = M.grid_result(cv_model, rf)
