@@ -1,6 +1,7 @@
 """Command line: run a named job over a folder of Parquet tables.
 
-    spark-submit --py-files contrail.zip -m contrail <job> <tables_dir> [--out <folder>]
+    python -m contrail <job> <tables_dir> [--out <folder>]
+    spark-submit --py-files contrail.zip contrail/__main__.py <job> <tables_dir> [--out <folder>]
 
 Without ``--out`` the result is shown; with it the result is written as
 Parquet. The whole model job writes its four tables (profile, model_report,
