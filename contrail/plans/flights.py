@@ -12,7 +12,7 @@ from contrail.functions import day_of_year
 from contrail.operators import delays, quality
 from contrail.operators.cleaning import FLIGHT_COLUMNS
 from contrail.operators.profiling import approx_distinct_counts, distinct_counts
-from contrail.session import fresh_dir, read_table
+from contrail.session import fresh_dir, read_table, shared_table
 
 
 def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,8 +20,14 @@ def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct raw records with their number of copies."""
-    return quality.distinct_records(raw_flights(spark, tables_dir))
+    """Distinct raw records with their number of copies.
+
+    Removing repeats shuffles every column of the raw table, so it is done once
+    per session and kept as a work table; the statistics jobs then read only
+    the columns they aggregate from it.
+    """
+    raw = raw_flights(spark, tables_dir)
+    return shared_table(spark, "distinct-flight-records", raw, lambda: quality.distinct_records(raw))
 
 
 def flight_record_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,7 +38,7 @@ def flight_record_dedup(spark: SparkSession, tables_dir: str, out_dir: str | Non
     jobs can start from the deduplicated table instead of the raw one.
     """
     out = out_dir or fresh_dir(spark, "flight-records-dedup")
-    distinct_flights(spark, tables_dir).write.mode("overwrite").parquet(out)
+    quality.distinct_records(raw_flights(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

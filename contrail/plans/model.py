@@ -32,21 +32,25 @@ from contrail.operators.selection import chi_square_scores as score_slots
 from contrail.operators.selection import selected_slots, slot_categories, top_slots
 from contrail.operators.cleaning import clean_flights, complete_rows
 from contrail.plans.cleaned import flight_profile_report
-from contrail.session import materialize, read_table
+from contrail.session import read_table, shared_table
 
 
 def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete rows with a stable ``row_key`` (source file name and row
-    position), written once as a work table that every later pass reads.
+    position), written once per session as a work table that every later pass
+    and every model job reads.
 
     The key makes the train/test split and the folds independent of how the
     data happens to be partitioned; it is never a feature.
     """
-    raw = (read_table(spark, tables_dir, "flight_rows")
-           .withColumn(M.ROW_KEY, F.concat_ws(":", F.col("_metadata.file_name"),
-                                              F.col("_metadata.row_index").cast("string"))))
-    complete = complete_rows(clean_flights(raw, key=M.ROW_KEY), key=M.ROW_KEY)
-    return materialize(spark, complete, "complete-flight-rows")
+    source = read_table(spark, tables_dir, "flight_rows")
+
+    def build() -> DataFrame:
+        raw = source.withColumn(M.ROW_KEY, F.concat_ws(":", F.col("_metadata.file_name"),
+                                                       F.col("_metadata.row_index").cast("string")))
+        return complete_rows(clean_flights(raw, key=M.ROW_KEY), key=M.ROW_KEY)
+
+    return shared_table(spark, "complete-flight-rows", source, build)
 
 
 def distance_bin_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,9 +57,37 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     recomputation. An input with fewer partitions than cores is spread first so
     that the table has a file per core to read in parallel.
     """
+    return spark.read.parquet(_materialized_path(spark, df, label))
+
+
+def _materialized_path(spark: SparkSession, df: DataFrame, label: str) -> str:
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     path = fresh_dir(spark, label)
     df.write.parquet(path)
+    return path
+
+
+# Work tables already written in this session: (application, label, source
+# files) → path. Jobs that start from the same derived table (the distinct
+# records, the complete model rows) read it instead of rebuilding it.
+_SHARED: dict[tuple, str] = {}
+
+
+def shared_table(spark: SparkSession, label: str, source: DataFrame, build) -> DataFrame:
+    """``build()`` materialised once per session and per set of source files.
+
+    ``source`` is the table the result is derived from; its file list is part
+    of the key, so a different set of input files gives a new table.
+    """
+    key = (spark.sparkContext.applicationId, label, tuple(sorted(source.inputFiles())))
+    path = _SHARED.get(key)
+    if path is not None:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            _SHARED.pop(key, None)
+    path = _materialized_path(spark, build(), label)
+    _SHARED[key] = path
     return spark.read.parquet(path)
