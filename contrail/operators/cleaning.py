@@ -119,7 +119,7 @@ def clean_flights(raw: DataFrame, key: str | None = None) -> DataFrame:
     input rows stay repeated. A ``key`` column, if given, is carried along
     unchanged (it is never profiled, pruned or used as a feature).
     """
-    df = raw.select(*resolve_columns(raw, MODEL_INPUT_COLUMNS), *([key] if key else []))
+    df = select_columns(raw, (*MODEL_INPUT_COLUMNS, *([key] if key else [])))
     df = filter_flag(df, "Cancelled", 0)
     df = cast_numeric(df, NUMERIC_COLUMNS)
     df = require_target(df, TARGET)

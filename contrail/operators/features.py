@@ -15,11 +15,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import hhmm_hour
-from contrail.operators.cleaning import TARGET, present
+from contrail.operators.cleaning import present
 
 N_DISTANCE_BINS = 6
 
@@ -160,10 +161,5 @@ def fit_layout(complete: DataFrame) -> FeatureLayout:
 
 def slot_values(encoded: DataFrame, layout: FeatureLayout, slots: Sequence[int]) -> Column:
     """Vector of the chosen slots, in the given order."""
-    from pyspark.ml.functions import array_to_vector
     exprs = [layout.slots[s].expression() for s in slots]
     return array_to_vector(F.array(*exprs))
-
-
-def label_column(df: DataFrame) -> Column:
-    return F.col(TARGET).cast("double")

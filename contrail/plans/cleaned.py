@@ -104,7 +104,7 @@ def arrival_delay_correlations_null_as_zero(spark: SparkSession, tables_dir: str
 
 def distance_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = complete_flight_rows(spark, tables_dir)
-    return c.agg(F.min("Distance").alias("min_distance"), F.max("Distance").alias("max_distance"))
+    return profiling.column_range(c, "Distance").toDF("min_distance", "max_distance")
 
 
 def hhmm_hour_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:

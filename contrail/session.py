@@ -47,20 +47,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as a Parquet table under a fresh work folder and read it back.
-
-    For inputs that several passes reuse (the complete rows behind layout,
-    scoring, selection and training): each later pass reads only the columns it
-    needs from the written table instead of re-running the cleaning, the
-    lineage is cut, and a lost executor costs a re-read rather than a
-    recomputation. An input with fewer partitions than cores is spread first so
-    that the table has a file per core to read in parallel.
-    """
-    return spark.read.parquet(_materialized_path(spark, df, label))
-
-
 def _materialized_path(spark: SparkSession, df: DataFrame, label: str) -> str:
+    """Write ``df`` as Parquet under a fresh work folder and return the path.
+
+    Later passes read only the columns they need from the written table
+    instead of re-running what produced it, the lineage is cut, and a lost
+    executor costs a re-read rather than a recomputation. An input with fewer
+    partitions than cores is spread first so that the table has a file per
+    core to read in parallel.
+    """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)

@@ -149,3 +149,10 @@ def test_clean_flights_resolves_day_spelling(spark):
     df = spark.createDataFrame([row], cols)
     out = cleaning.clean_flights(df).first()
     assert out["DayOfYear"] == 60 and out["ArrDelay"] == 34.0 and math.isclose(out["DepTime"], 59.0)
+
+
+def test_single_purpose_pruning_operators(spark):
+    df = spark.createDataFrame([(None, 7, 1), (None, None, 2)], "a int, b int, c int")
+    assert cleaning.drop_all_null_columns(df, protect=()).columns == ["b", "c"]
+    assert cleaning.drop_constant_columns(df, protect=()).columns == ["a", "c"]
+    assert cleaning.prune_columns(df, protect=()).columns == ["c"]
