@@ -150,12 +150,13 @@ def plane_age_delays(records: DataFrame, planes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("flights"), F.avg("arr").alias("mean_arr_delay")))
 
 
-def tail_turnarounds(records: DataFrame, planes: DataFrame) -> DataFrame:
-    """Each aircraft's legs of a day in schedule order, with the previous leg's
-    arrival delay beside this leg's departure delay.
+def aircraft_days(records: DataFrame, planes: DataFrame):
+    """Flown legs of registered aircraft, and the window that orders each
+    aircraft's legs of a day by schedule (then flight number, origin and the
+    remaining columns, so the order is total).
 
-    A window partitioned by (TailNum, day) keeps every partition to one
-    aircraft-day, a handful of rows, however large the table.
+    Only tail numbers in the registry take part: placeholder tail numbers
+    would chain unrelated flights and gather them into one hot partition.
     """
     known = broadcast_if_bounded(planes.select(F.col("tailnum").alias("TailNum")))
     legs = (records.where(F.col("Cancelled") == 0)
@@ -165,7 +166,17 @@ def tail_turnarounds(records: DataFrame, planes: DataFrame) -> DataFrame:
                                                      "CRSDepTime", "FlightNum")]
     order = [F.col("CRSDepTime").asc(), F.col("FlightNum").asc(), F.col("origin").asc()] + \
             [F.col(c).asc() for c in rest]
-    w = Window.partitionBy("TailNum", "Year", "Month", "DayofMonth").orderBy(*order)
+    return legs, Window.partitionBy("TailNum", "Year", "Month", "DayofMonth").orderBy(*order)
+
+
+def tail_turnarounds(records: DataFrame, planes: DataFrame) -> DataFrame:
+    """Each aircraft's legs of a day in schedule order, with the previous leg's
+    arrival delay beside this leg's departure delay.
+
+    A window partitioned by (TailNum, day) keeps every partition to one
+    aircraft-day, a handful of rows, however large the table.
+    """
+    legs, w = aircraft_days(records, planes)
     return legs.select(
         "TailNum", "Year", "Month", "DayofMonth",
         F.row_number().over(w).alias("leg_no"),
@@ -297,3 +308,58 @@ def delay_propagation(turnarounds: DataFrame, late_minutes: float = 15.0) -> Dat
         F.try_divide(F.col("late_after_late").cast("double"), F.col("after_late")).alias("p_late_after_late"),
         F.try_divide(F.col("late_after_on_time").cast("double"), F.col("after_on_time")).alias("p_late_after_on_time"),
     )
+
+
+def hub_propagation(records: DataFrame, planes: DataFrame, late_minutes: float = 15.0) -> DataFrame:
+    """Per arrival airport and scheduled arrival hour: how much of the arriving
+    delay is late-aircraft delay, and how late the same aircraft then leave.
+
+    Arrival side, over operated flights whose five cause columns all parse:
+    arrivals, total cause minutes, late-aircraft minutes and their share.
+    Turnaround side, over registered aircraft only: each arrival is linked to
+    the aircraft's next leg that day when that leg departs from the same
+    airport; the count of such turnarounds, the mean departure delay of the
+    next legs and how many of them leave ``late_minutes`` or more late.
+
+    Both sides are aggregated on their own (map-side partial aggregates, so a
+    hub with a third of all arrivals is one row per map task before the
+    shuffle) and the two small per-(airport, hour) tables are joined.
+    """
+    parsed = {c: parse_decimal(c) for c in CAUSE_COLUMNS}
+    attributed = F.lit(True)
+    for expr in parsed.values():
+        attributed = attributed & expr.isNotNull()
+    arrivals = (operated(records).where(attributed)
+                .select(tidy_code("Dest").alias("airport"), hhmm_hour("CRSArrTime").alias("hour"),
+                        sum(parsed.values(), F.lit(0.0)).alias("cause_min"),
+                        parsed["LateAircraftDelay"].alias("late_aircraft_min"))
+                .groupBy("airport", "hour")
+                .agg(F.count(F.lit(1)).alias("attributed_arrivals"),
+                     F.sum("cause_min").alias("cause_min"),
+                     F.sum("late_aircraft_min").alias("late_aircraft_min")))
+    legs, w = aircraft_days(records, planes)
+    linked = (legs
+              .select("Diverted", tidy_code("Dest").alias("airport"), hhmm_hour("CRSArrTime").alias("hour"),
+                      F.lead("origin").over(w).alias("next_origin"),
+                      F.lead(parse_decimal("DepDelay")).over(w).alias("next_dep"))
+              .where((F.col("Diverted") == 0) & (F.col("next_origin") == F.col("airport"))))
+    turns = (linked.groupBy("airport", "hour")
+             .agg(F.count(F.lit(1)).alias("turnarounds"),
+                  F.count("next_dep").alias("n_next_dep"),
+                  F.avg("next_dep").alias("mean_next_dep_delay"),
+                  F.count_if(F.col("next_dep") >= late_minutes).cast("bigint").alias("late_next_departures")))
+    a, t = arrivals.alias("a"), turns.alias("t")
+    same = (F.col("a.airport").eqNullSafe(F.col("t.airport"))
+            & F.col("a.hour").eqNullSafe(F.col("t.hour")))
+    both = a.join(t, same, "full")
+    return both.select(
+        F.coalesce("a.airport", "t.airport").alias("airport"),
+        F.coalesce("a.hour", "t.hour").alias("hour"),
+        F.coalesce("attributed_arrivals", F.lit(0)).cast("bigint").alias("attributed_arrivals"),
+        "cause_min", "late_aircraft_min",
+        F.try_divide(F.col("late_aircraft_min"), F.col("cause_min")).alias("late_aircraft_share"),
+        F.coalesce("turnarounds", F.lit(0)).cast("bigint").alias("turnarounds"),
+        F.coalesce("n_next_dep", F.lit(0)).cast("bigint").alias("n_next_dep"),
+        "mean_next_dep_delay",
+        F.coalesce("late_next_departures", F.lit(0)).cast("bigint").alias("late_next_departures"),
+    )

@@ -86,6 +86,13 @@ def delay_propagation_by_carrier(spark: SparkSession, tables_dir: str) -> DataFr
     return delays.delay_propagation(legs)
 
 
+def hub_delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival airport and scheduled hour: the late-aircraft share of the
+    arriving delay minutes, and the departure delay of the same aircraft's
+    next leg out of that airport."""
+    return delays.hub_propagation(distinct_flights(spark, tables_dir), read_table(spark, tables_dir, "planes"))
+
+
 def airport_carrier_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per origin airport: departures, carriers, the leading carrier's share
     and the Herfindahl-Hirschman index of carrier shares."""

@@ -156,3 +156,45 @@ def test_single_purpose_pruning_operators(spark):
     assert cleaning.drop_all_null_columns(df, protect=()).columns == ["b", "c"]
     assert cleaning.drop_constant_columns(df, protect=()).columns == ["a", "c"]
     assert cleaning.prune_columns(df, protect=()).columns == ["c"]
+
+
+def _flight(schema, **values):
+    row = {f.name: None for f in schema.fields}
+    row.update(Year=2008, Month=1, DayofMonth=5, DayOfWeek=6, Cancelled=0, Diverted=0, Distance=300)
+    row.update(values)
+    return row
+
+
+def test_hub_propagation_links_next_leg_from_same_airport(spark, sf0001):
+    import os
+    from contrail.operators.delays import hub_propagation
+    schema = spark.read.parquet(os.path.join(sf0001, "flight_rows.parquet")).schema
+    causes = dict(CarrierDelay="10", WeatherDelay="0", NASDelay="5", SecurityDelay="0", LateAircraftDelay="25")
+    rows = [
+        # N1 flies AAA -> BBB -> CCC, then a leg from DDD (a gap in the record), then a diverted leg.
+        _flight(schema, TailNum="N1", FlightNum=1, Origin="AAA", Dest="BBB", CRSDepTime=700, CRSArrTime=815,
+                DepDelay="20", ArrDelay="40", **causes),
+        _flight(schema, TailNum="N1", FlightNum=2, Origin="BBB", Dest="CCC", CRSDepTime=900, CRSArrTime=1030,
+                DepDelay="30", ArrDelay="25", CarrierDelay="NA", WeatherDelay="0", NASDelay="0",
+                SecurityDelay="0", LateAircraftDelay="25"),
+        _flight(schema, TailNum="N1", FlightNum=3, Origin="DDD", Dest="BBB", CRSDepTime=1200, CRSArrTime=1310,
+                DepDelay="5", ArrDelay="0", Diverted=1),
+        # X9 is not in the registry: it counts as an arrival but never as a turnaround.
+        _flight(schema, TailNum="X9", FlightNum=4, Origin="EEE", Dest="BBB", CRSDepTime=600, CRSArrTime=845,
+                DepDelay="0", ArrDelay="20", **causes),
+        _flight(schema, TailNum="X9", FlightNum=5, Origin="BBB", Dest="EEE", CRSDepTime=930, CRSArrTime=1100,
+                DepDelay="50", ArrDelay="45"),
+    ]
+    records = spark.createDataFrame(rows, schema)
+    planes = spark.createDataFrame([("N1",)], "tailnum string")
+    out = {(r["airport"], r["hour"]): r.asDict() for r in hub_propagation(records, planes).collect()}
+    bbb8 = out[("BBB", 8)]
+    assert bbb8["attributed_arrivals"] == 2
+    assert bbb8["cause_min"] == 80.0 and bbb8["late_aircraft_min"] == 50.0
+    assert bbb8["late_aircraft_share"] == 50.0 / 80.0
+    # Only N1's arrival at BBB links to a next leg out of BBB (FlightNum 2, 30 minutes late).
+    assert bbb8["turnarounds"] == 1 and bbb8["mean_next_dep_delay"] == 30.0 and bbb8["late_next_departures"] == 1
+    # CCC's arrival has an unparseable cause column and its next leg leaves from DDD: neither side counts it.
+    assert ("CCC", 10) not in out
+    # The diverted leg, the unregistered aircraft's legs and arrivals without causes add no other group.
+    assert set(out) == {("BBB", 8)}
