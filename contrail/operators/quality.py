@@ -83,6 +83,15 @@ def with_reasons(raw: DataFrame, airports: DataFrame) -> DataFrame:
     return df.withColumn("reasons", reasons).drop("__o", "__d", "__o_known", "__d_known")
 
 
+def write_checked(checked: DataFrame, out: str, passed: str) -> None:
+    """Write validated rows in one pass, split by outcome: rows without a
+    reason under ``<out>/outcome=<passed>``, the others, with their reasons,
+    under ``<out>/outcome=quarantine``. Readers of one side prune the other
+    by partition."""
+    outcome = F.when(F.size("reasons") == 0, F.lit(passed)).otherwise(F.lit("quarantine"))
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
+
+
 def reason_counts(validated: DataFrame, spark=None) -> DataFrame:
     """(reason, n_rows) over rows carrying ``reasons`` and ``copies``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import feed
 from contrail.operators.delays import approx_quantiles
+from contrail.operators.quality import write_checked
 from contrail.session import fresh_dir, read_table
 from contrail.sources.status_store import read_status, upsert_messages
 
@@ -32,16 +33,14 @@ def flight_block_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_report_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every distinct message against the feed's rules. Messages that pass
-    go to ``<out>/valid``, the others with their reasons to ``<out>/quarantine``;
-    the result lists (report_id, reason) pairs."""
+    """Check every distinct message against the feed's rules and write them
+    once: messages that pass under ``<out>/outcome=valid``, the others with
+    their reasons under ``<out>/outcome=quarantine``. The result lists
+    (report_id, reason) pairs, read back from the quarantine partition only."""
     out = out_dir or fresh_dir(spark, "delay-report-validation")
     checked = feed.with_message_reasons(feed.distinct_messages(reports(spark, tables_dir)))
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
-    checked = spark.read.parquet(f"{out}/checked")
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out}/valid")
-    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return feed.message_reasons(checked)
+    write_checked(checked, out, "valid")
+    return feed.message_reasons(spark.read.parquet(out).where(F.col("outcome") == "quarantine"))
 
 
 def late_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,17 +136,16 @@ def unknown_tail_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_record_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw records, write clean and quarantined rows, count reasons.
 
-    Validation runs once per distinct record (``copies`` keeps the weight), the
-    clean records go to ``<out>/clean`` and the failing ones, with their
-    reasons, to ``<out>/quarantine``; the returned table counts rows per reason.
+    Validation runs once per distinct record (``copies`` keeps the weight) and
+    the checked records are written once, the clean ones under
+    ``<out>/outcome=clean`` and the failing ones, with their reasons, under
+    ``<out>/outcome=quarantine``; the returned table counts rows per reason
+    from the written records.
     """
     out = out_dir or fresh_dir(spark, "flight-record-validation")
     checked = quality.with_reasons(distinct_flights(spark, tables_dir), read_table(spark, tables_dir, "airports"))
-    checked.write.mode("overwrite").parquet(f"{out}/checked")
-    checked = spark.read.parquet(f"{out}/checked")
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out}/clean")
-    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return quality.reason_counts(checked)
+    quality.write_checked(checked, out, "clean")
+    return quality.reason_counts(spark.read.parquet(out))
 
 
 def distinct_counts_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
