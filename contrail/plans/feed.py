@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators import feed
 from contrail.operators.delays import approx_quantiles
 from contrail.operators.quality import write_checked
+from contrail.plans.flights import distinct_flights
 from contrail.session import fresh_dir, read_table
 from contrail.sources.status_store import read_status, upsert_messages
 
@@ -43,6 +44,15 @@ def delay_report_validation(spark: SparkSession, tables_dir: str, out_dir: str |
     return feed.message_reasons(spark.read.parquet(out).where(F.col("outcome") == "quarantine"))
 
 
+def feed_record_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed flight's final state next to its on-time record, for the
+    flights where the two disagree (see :func:`feed.reconcile_with_records`).
+    The feed is reduced to one current row per flight and the records to
+    distinct rows before the join."""
+    status = feed.current_status(reports(spark, tables_dir))
+    return feed.reconcile_with_records(status, distinct_flights(spark, tables_dir))
+
+
 def late_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.late_audit(reports(spark, tables_dir))
 
