@@ -2,9 +2,17 @@
 records built here (all made up for the test)."""
 
 import datetime as dt
+import os
+import tempfile
 
+import duckdb
+from pyspark.sql import functions as F
+
+from contrail.operators.cleaning import FLIGHT_COLUMNS, FLIGHT_INT_COLUMNS
 from contrail.operators.feed import current_status, reconcile_with_records
 from contrail.plans.feed import feed_record_reconciliation
+from contrail.plans.oracles import oracle_sql
+from tests.frames import assert_same_rows, spark_rows
 
 REPORTS = ("report_id long, flight_id long, source string, status string, received_at timestamp, "
            "event_time timestamp, flight_date date, carrier string, flight_num int, origin string, "
@@ -85,3 +93,31 @@ def test_reconciliation_job_runs_on_tables(spark, sf001, odd):
         df = feed_record_reconciliation(spark, tables)
         assert "disagreements" in df.columns
         df.count()
+
+
+def _full_records(spark, records):
+    """The built records widened to all raw columns, with exact repeats and a
+    version that differs only in a column the job does not compare."""
+    short = records.columns
+    filler = {c: (F.lit(0) if c in FLIGHT_INT_COLUMNS else F.lit("NA")) for c in FLIGHT_COLUMNS if c not in short}
+    wide = records.select(*[F.col(c) if c in short else filler[c].alias(c) for c in FLIGHT_COLUMNS])
+    other_taxi = wide.where("FlightNum = 101").withColumn("TaxiIn", F.lit("7"))
+    return wide.unionByName(wide.where("FlightNum IN (102, 105)")).unionByName(other_taxi)
+
+
+def test_reconciliation_matches_reference_sql(spark):
+    reports, records = _frames(spark)
+    tables = tempfile.mkdtemp(prefix="contrail-reconcile-")
+    reports.write.parquet(os.path.join(tables, "delay_reports.parquet"))
+    _full_records(spark, records).write.parquet(os.path.join(tables, "flight_rows.parquet"))
+
+    actual = spark_rows(feed_record_reconciliation(spark, tables)
+                        .withColumn("disagreements", F.concat_ws(",", "disagreements")))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("delay_reports", "flight_rows"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables, t)}.parquet')")
+    expected = con.execute("SELECT * REPLACE (array_to_string(disagreements, ',') AS disagreements) FROM ("
+                           + oracle_sql("feed_record_reconciliation") + ")").df()
+    assert len(actual) == 7
+    assert_same_rows(actual, expected)
