@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from contrail.functions import calendar_date, hhmm_hour, parse_decimal, tidy_code
 from contrail.operators.cleaning import FLIGHT_COLUMNS
 from contrail.operators.joins import broadcast_if_bounded
+from contrail.operators.sequence import neighbours_in_order
 
 CAUSE_COLUMNS = {
     "CarrierDelay": "carrier_min",
@@ -151,12 +152,12 @@ def plane_age_delays(records: DataFrame, planes: DataFrame) -> DataFrame:
 
 
 def aircraft_days(records: DataFrame, planes: DataFrame):
-    """Flown legs of registered aircraft, and the window that orders each
-    aircraft's legs of a day by schedule (then flight number, origin and the
+    """Flown legs of registered aircraft, the columns of an aircraft-day and
+    the order of its legs by schedule (then flight number, origin and the
     remaining columns, so the order is total).
 
     Only tail numbers in the registry take part: placeholder tail numbers
-    would chain unrelated flights and gather them into one hot partition.
+    would chain unrelated flights into one large group.
     """
     known = broadcast_if_bounded(planes.select(F.col("tailnum").alias("TailNum")))
     legs = (records.where(F.col("Cancelled") == 0)
@@ -166,23 +167,26 @@ def aircraft_days(records: DataFrame, planes: DataFrame):
                                                      "CRSDepTime", "FlightNum")]
     order = [F.col("CRSDepTime").asc(), F.col("FlightNum").asc(), F.col("origin").asc()] + \
             [F.col(c).asc() for c in rest]
-    return legs, Window.partitionBy("TailNum", "Year", "Month", "DayofMonth").orderBy(*order)
+    return legs, ["TailNum", "Year", "Month", "DayofMonth"], order
 
 
 def tail_turnarounds(records: DataFrame, planes: DataFrame) -> DataFrame:
     """Each aircraft's legs of a day in schedule order, with the previous leg's
     arrival delay beside this leg's departure delay.
 
-    A window partitioned by (TailNum, day) keeps every partition to one
-    aircraft-day, a handful of rows, however large the table.
+    The legs are range-partitioned on (aircraft, day, schedule order), so an
+    aircraft-day with a large share of all rows is cut across many tasks;
+    only the rows at the cuts take their neighbour from a small edge table.
     """
-    legs, w = aircraft_days(records, planes)
-    return legs.select(
-        "TailNum", "Year", "Month", "DayofMonth",
-        F.row_number().over(w).alias("leg_no"),
+    legs, day, order = aircraft_days(records, planes)
+    linked = neighbours_in_order(legs, day, order,
+                                 previous={"prev_arr_delay": parse_decimal("ArrDelay")},
+                                 position="leg_no")
+    return linked.select(
+        "TailNum", "Year", "Month", "DayofMonth", "leg_no",
         "CRSDepTime", "FlightNum", "origin",
         parse_decimal("DepDelay").alias("dep_delay"),
-        F.lag(parse_decimal("ArrDelay")).over(w).alias("prev_arr_delay"),
+        "prev_arr_delay",
         tidy_code("UniqueCarrier").alias("carrier"),
     )
 
@@ -337,11 +341,12 @@ def hub_propagation(records: DataFrame, planes: DataFrame, late_minutes: float =
                 .agg(F.count(F.lit(1)).alias("attributed_arrivals"),
                      F.sum("cause_min").alias("cause_min"),
                      F.sum("late_aircraft_min").alias("late_aircraft_min")))
-    legs, w = aircraft_days(records, planes)
-    linked = (legs
+    legs, day, order = aircraft_days(records, planes)
+    linked = (neighbours_in_order(legs, day, order,
+                                  following={"next_origin": F.col("origin"),
+                                             "next_dep": parse_decimal("DepDelay")})
               .select("Diverted", tidy_code("Dest").alias("airport"), hhmm_hour("CRSArrTime").alias("hour"),
-                      F.lead("origin").over(w).alias("next_origin"),
-                      F.lead(parse_decimal("DepDelay")).over(w).alias("next_dep"))
+                      "next_origin", "next_dep")
               .where((F.col("Diverted") == 0) & (F.col("next_origin") == F.col("airport"))))
     turns = (linked.groupBy("airport", "hour")
              .agg(F.count(F.lit(1)).alias("turnarounds"),
