@@ -1,48 +1,95 @@
 """Whole texts encoded with a public byte-level BPE tokenizer.
 
 A byte-level BPE splits a text before it merges, and a space that follows a
-non-space always starts a new piece. So a text may be cut there and each
-distinct piece encoded once: the ids are those of the whole text, for a
+non-space always starts a new part. So a text may be cut there and each
+distinct word encoded once: the ids are those of the whole text, for a
 fraction of the merges.
 """
 
 from __future__ import annotations
 
-import re
+import string
+import struct
 from functools import cache
+from itertools import islice
 
 import numpy as np
 
-_CUT = re.compile(r"(?<=\S) ")
-#: Distinct pieces remembered by a worker process; about 120 MB.
-_REMEMBERED = 600_000
+#: Distinct words remembered by a worker process; about 150 MB.
+_REMEMBERED = 700_000
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: printable
+    Latin-1 characters for themselves, the others from U+0100 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(0x100 + k) for k, b in enumerate(hidden)}
+
+
+_LETTERS = _byte_letters()
+_MARKS = string.punctuation.replace("'", "")
+
+
+class _Words(dict):
+    """The ids of " word" for every word asked for, or None where a word can't
+    be encoded apart from what follows it."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.pack = struct.Struct("<I").pack
+        self.tokens = tokenizer.model.tokenize
+        self.marks: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes | None:
+        letters = word.rstrip(_MARKS)
+        if letters.isalpha() and max(letters) < "ɐ":  # one part of letters, then one of marks or none
+            shown = f" {letters}".encode().decode("latin-1").translate(_LETTERS)
+            ids = b"".join([self.pack(t.id) for t in self.tokens(shown)])
+            if marks := word[len(letters) :]:
+                if marks not in self.marks:
+                    self.marks[marks] = encoded(self.tokenizer, [marks])[0]
+                ids += self.marks[marks]
+        elif not word or word[-1].isspace():
+            ids = None
+        else:
+            ids = encoded(self.tokenizer, [f" {word}"])[0]
+        self[word] = ids
+        return ids
+
+
+def encoded(tokenizer, texts: list[str]) -> list[bytes]:
+    """The texts' ids as little-endian unsigned 32-bit integers."""
+    return [np.array(x.ids, dtype="<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class TextEncoder:
-    """Encodes texts into little-endian unsigned 32-bit id arrays."""
+    """Encodes texts into little-endian unsigned 32-bit id arrays. Strings of
+    special tokens in a text are ordinary text."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # special strings in a text are ordinary text
-        self.pieces: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype="<u4").tobytes()
-                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.tokenizer.encode_special_tokens = True
+        self.words = _Words(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [_CUT.split(text) for text in texts]
-        heads = self._ids([pieces[0] for pieces in cut])
-        if len(self.pieces) > _REMEMBERED:
-            self.pieces.clear()
-        known = self.pieces
-        new = list({piece for pieces in cut for piece in pieces[1:] if piece not in known})
-        for first in range(0, len(new), 10_000):
-            part = new[first : first + 10_000]
-            known.update(zip(part, self._ids([f" {piece}" for piece in part]), strict=True))
-        return [head + b"".join(map(known.__getitem__, pieces[1:])) for head, pieces in zip(heads, cut, strict=True)]
+        if len(self.words) > _REMEMBERED:
+            self.words.clear()
+            self.words.marks.clear()
+        cut = [text.split(" ") for text in texts]
+        heads = encoded(self.tokenizer, [words[0] for words in cut])
+        out = []
+        for text, words, head in zip(texts, cut, heads, strict=True):
+            try:
+                if words[0][-1:].isspace():
+                    raise TypeError
+                out.append(head + b"".join(map(self.words.__getitem__, islice(words, 1, None))))
+            except TypeError:  # white space in a row belongs together
+                out.append(encoded(self.tokenizer, [text])[0])
+        return out
 
 
 @cache
