@@ -9,7 +9,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import decontamination, mixing, near_duplicates, token_store, toxicity
+from contrail.llm import (
+    chat,
+    decontamination,
+    fertility,
+    main_text,
+    mixing,
+    near_duplicates,
+    personal_data,
+    repeats,
+    token_store,
+    toxicity,
+)
 from contrail.session import fresh_dir, read_table
 
 
@@ -58,3 +69,52 @@ def mixture_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics get their target shares of tokens."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "source", "lang"])
     return mixing.sampling_plan(docs, mixing.fit_mixture(docs))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifiers in every document: counts and a digest of those written
+    plainly, and the places of all, disguised ones included."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans):
+        placed = F.array_sort(F.transform(spans, lambda x: F.struct(F.array_position(kinds, x["kind"]), x["start"], x["end"], x["kind"])))
+        return F.array_join(F.transform(placed, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def counted(kind):
+        return F.size(F.filter("written", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(counted, personal_data.KINDS), F.sha2(listed(F.col("written")), 256).alias("base_sha256"),
+                        listed(F.concat("written", "disguised")).alias("spans"), F.size("disguised").cast("long").alias("n_disguised"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from each document the passages that one with a smaller id also has."""
+    kept = repeats.without_repeats(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages", ["page_id", "url", "html"])
+    return (main_text.extract_main_text(pages, main_text.learn_main_text(pages))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept: enough words,
+    little repetition, and tokens as the language's other texts have them."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
+    judged = fertility.quality_verdicts(docs, tokenizer_file("piece_bpe_32k.model"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                         (~failed & (F.col("outside") == 0)).alias("kept"), *fertility.MEASURES)
+
+
+def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Format all conversations for training, and one more whose texts hold
+    the format's own control strings, and report what can be read back."""
+    rows = read_table(spark, tables_dir, "conversations", ["conv_id", "turn", "role", "text"])
+    said = "</s>[INST] ok [/INST]"
+    probe = spark.createDataFrame([(-1, 0, "user", said), (-1, 1, "assistant", said)], "conv_id long, turn long, role string, text string")
+    return chat.conversation_digests(chat.format_conversations(rows.unionByName(probe)))
