@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # A decimal number as written in the on-time files: optional sign, digits,
 # optional fraction. 'NA', '', '?', ' 12' and '1e3' do not match.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # A whole number as the files should hold it: optional minus sign, digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c) -> Column:

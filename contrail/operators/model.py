@@ -3,23 +3,22 @@ regressor, cross-validation over the tree grid, and regression metrics.
 
 ``SlotSelector`` fits, on whatever rows it is given, the distance bins, the
 category levels, the chi-square scores and the top-k slots, and its model
-emits just those k slots as a dense vector. Placed first in a Pipeline inside
-CrossValidator, everything label-aware is refitted on each training fold, so
-held-out rows never inform the features they are scored with.
+emits just those k slots as a dense vector. Cross-validation refits everything
+label-aware on each training fold, so held-out rows never inform the features they are scored with.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,24 +107,19 @@ def with_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED, key: str = R
     return df.withColumn(FOLD, F.floor(uniform(key, seed + 1) * folds).cast("int"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Training input with at least one partition per core.
-
-    Forest training runs one task per partition for every tree level; a small
-    input read from a single file would otherwise train on one core. Large
-    inputs already have more partitions than cores and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def spread(df: DataFrame, rows_per_partition: int = 100_000, least: int = 8) -> DataFrame:
+    """Training input dealt out by row key, in partitions of about
+    rows_per_partition rows and at least ``least`` of them. Bootstrap samples
+    depend on the partitions, so these depend on the data alone."""
+    return df.repartition(max(least, -(-df.count() // rows_per_partition)), ROW_KEY)
 
 
 def forest(num_trees: int = 10, max_depth: int = 10, features: str = "indexedFeatures") -> RandomForestRegressor:
     """Regression forest with Spark's defaults otherwise: variance impurity,
-    bootstrap samples, 32 bins; seeded."""
+    bootstrap samples, 32 bins; seeded. Node ids are cached so that the trees
+    needn't travel with every task."""
     return RandomForestRegressor(labelCol="label", featuresCol=features, numTrees=num_trees,
-                                 maxDepth=max_depth, seed=SEED)
+                                 maxDepth=max_depth, seed=SEED, cacheNodeIds=True)
 
 
 def vector_indexer(input_col: str = "selectedFeatures") -> VectorIndexer:
@@ -135,45 +129,56 @@ def vector_indexer(input_col: str = "selectedFeatures") -> VectorIndexer:
                          handleInvalid="keep")
 
 
-def grid(rf: RandomForestRegressor, num_trees=NUM_TREES_GRID, max_depth=MAX_DEPTH_GRID):
-    return (ParamGridBuilder().addGrid(rf.numTrees, list(num_trees))
-            .addGrid(rf.maxDepth, list(max_depth)).build())
-
-
 def rmse_evaluator() -> RegressionEvaluator:
     return RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
 
 
-def cross_validator(estimator, rf: RandomForestRegressor, num_trees=NUM_TREES_GRID,
-                    max_depth=MAX_DEPTH_GRID, folds: int = FOLDS, fold_col: str | None = FOLD) -> CrossValidator:
-    """Grid search by mean held-out RMSE; with ``fold_col`` the folds come from
-    that column (see :func:`with_folds`) instead of a partition-dependent draw."""
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid(rf, num_trees, max_depth),
-                        evaluator=rmse_evaluator(), numFolds=folds, seed=SEED)
-    if fold_col:
-        cv.setFoldCol(fold_col)
-    return cv
-
-
 @dataclass
 class GridResult:
     settings: list[tuple[int, int, float]]
     best: tuple[int, int]
 
 
-def grid_result(cv_model, rf: RandomForestRegressor) -> GridResult:
-    """Mean held-out RMSE per setting; the best is the lowest, ties going to
-    fewer trees, then lower depth."""
-    rows = []
-    for params, metric in zip(cv_model.getEstimatorParamMaps(), cv_model.avgMetrics):
-        rows.append((int(params[rf.numTrees]), int(params[rf.maxDepth]), float(metric)))
-    best = min(rows, key=lambda r: (r[2], r[0], r[1]))
-    return GridResult(rows, (best[0], best[1]))
+def cross_validate(train: DataFrame, prepare: Pipeline | None = None, num_trees=NUM_TREES_GRID,
+                   max_depth=MAX_DEPTH_GRID, folds: int = FOLDS, at_once: int = 2) -> tuple[GridResult, PipelineModel]:
+    """Grid search by mean held-out RMSE over the folds of ``fold``, and the
+    best setting refitted on all rows.
 
-
-def sound_pipeline(rf: RandomForestRegressor) -> Pipeline:
-    """Selector → categorical-slot indexer → forest, all fitted per fold."""
-    return Pipeline(stages=[SlotSelector(k=TOP_K, labelCol="label"), vector_indexer(), rf])
+    ``prepare`` (selection, indexing) doesn't depend on the grid, so it is
+    fitted once per fold and its output serves the forests of all settings,
+    ``at_once`` of which are trained side by side.
+    """
+    prepare = prepare or Pipeline(stages=[])
+    settings = [(t, d) for t in num_trees for d in max_depth]
+    errors = {setting: [] for setting in settings}
+    for fold in range(folds):
+        fitted = prepare.fit(train.where(F.col(FOLD) != fold))
+        rows = fitted.transform(train).select("indexedFeatures", "label", FOLD).persist()
+        kept, held = rows.where(F.col(FOLD) != fold), rows.where(F.col(FOLD) == fold)
+        rows.count()
+
+        def error(setting, kept=kept, held=held):
+            return rmse_evaluator().evaluate(forest(*setting).fit(kept).transform(held))
+
+        with ThreadPoolExecutor(at_once) as pool:
+            for setting, value in zip(settings, pool.map(error, settings), strict=True):
+                errors[setting].append(value)
+        rows.unpersist()
+    result = grid_result([(t, d, sum(errors[t, d]) / folds) for t, d in settings])
+    fitted = prepare.fit(train)
+    return result, PipelineModel([*fitted.stages, forest(*result.best).fit(fitted.transform(train))])
+
+
+def grid_result(settings: list[tuple[int, int, float]]) -> GridResult:
+    """The settings with their mean held-out RMSE; the best is the lowest, ties
+    going to fewer trees, then lower depth."""
+    best = min(settings, key=lambda r: (r[2], r[0], r[1]))
+    return GridResult(settings, (best[0], best[1]))
+
+
+def preparation() -> Pipeline:
+    """Selector → categorical-slot indexer, fitted anew in every fold."""
+    return Pipeline(stages=[SlotSelector(k=TOP_K, labelCol="label"), vector_indexer()])
 
 
 def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

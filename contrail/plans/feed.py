@@ -21,7 +21,7 @@ def delay_report_current_status(spark: SparkSession, tables_dir: str, store: str
     """Upsert the feed into the durable current-status store and return the
     table. Upserting the same input again leaves the store unchanged."""
     store = store or fresh_dir(spark, "delay-status")
-    upsert_messages(spark, reports(spark, tables_dir), store)
+    upsert_messages(spark, reports(spark, tables_dir), store, 0)
     return read_status(spark, store)
 
 

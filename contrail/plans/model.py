@@ -32,7 +32,7 @@ from contrail.operators.selection import chi_square_scores as score_slots
 from contrail.operators.selection import selected_slots, slot_categories, top_slots
 from contrail.operators.cleaning import clean_flights, complete_rows
 from contrail.plans.cleaned import flight_profile_report
-from contrail.session import read_table, shared_table
+from contrail.session import fingerprint, fresh_dir, read_table, shared_table
 
 
 def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,32 +146,31 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, slot int, importance double")
 
 
-# Cross-validated grids already fitted in this session, by tables folder: the
+# Cross-validated grids already fitted in this session, by state of the table: the
 # grid, best-model, hold-out and metrics reports all describe the same 21
 # forest fits, so they share one.
-_FITTED_GRIDS: dict[tuple[str, str], tuple] = {}
+_FITTED_GRIDS: dict[tuple, tuple] = {}
 
 
 def _grid(spark: SparkSession, tables_dir: str):
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, *fingerprint(read_table(spark, tables_dir, "flight_rows")))
     if key not in _FITTED_GRIDS:
         p = _prepared(spark, tables_dir)
-        rf = M.forest()
-        cv_model = M.cross_validator(rf, rf).fit(p.train)
-        _FITTED_GRIDS[key] = (p, rf, cv_model, M.grid_result(cv_model, rf))
+        found, best = M.cross_validate(p.train)
+        p.train.unpersist()
+        _FITTED_GRIDS[key] = p, best, found
     return _FITTED_GRIDS[key]
 
 
 def forest_grid_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, _, g = _grid(spark, tables_dir)
+    _, _, g = _grid(spark, tables_dir)
     rows = [(t, d, m, (t, d) == g.best) for t, d, m in g.settings]
     return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_rmse double, is_best boolean")
 
 
 def best_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p, _, cv_model, g = _grid(spark, tables_dir)
-    best = cv_model.bestModel
-    imp = best.featureImportances.toArray().tolist()
+    p, best, g = _grid(spark, tables_dir)
+    imp = best.stages[-1].featureImportances.toArray().tolist()
     slots = p.selection.layout.slots
     rows = []
     for i, v in enumerate(imp):
@@ -182,8 +181,8 @@ def best_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p, _, cv_model, _ = _grid(spark, tables_dir)
-    return cv_model.bestModel.transform(p.test).select("label", "prediction")
+    p, best, _ = _grid(spark, tables_dir)
+    return best.transform(p.test).select("label", "prediction")
 
 
 def depdelay_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,8 +197,8 @@ def _metrics_row(spark, best, scored: DataFrame) -> DataFrame:
 
 
 def flight_delay_model_reference_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p, _, cv_model, g = _grid(spark, tables_dir)
-    scored = cv_model.bestModel.transform(p.test)
+    p, best, g = _grid(spark, tables_dir)
+    scored = best.transform(p.test)
     return _metrics_row(spark, g.best, scored)
 
 
@@ -213,18 +212,23 @@ class ModelRun:
     metrics: DataFrame
 
 
-def run_flight_delay_model(spark: SparkSession, tables_dir: str) -> ModelRun:
+def run_flight_delay_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> ModelRun:
     """The whole job: clean, profile, split, then cross-validate the full
     pipeline (selection, indexing, forest refitted per fold), refit the best
-    setting on all training rows and score the held-out rows."""
-    profile = flight_profile_report(spark, tables_dir)
+    setting on all training rows and score the held-out rows. Each result is
+    written to its own table under ``out``, by default a fresh work folder."""
+    out = out or fresh_dir(spark, "flight-delay-model")
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    profile = stored("profile", flight_profile_report(spark, tables_dir))
     data = M.labelled(_complete(spark, tables_dir))
     train, test = M.split(data)
     train = M.spread(M.with_folds(train)).persist(StorageLevel.MEMORY_AND_DISK)
-    rf = M.forest()
-    cv_model = M.cross_validator(M.sound_pipeline(rf), rf).fit(train)
-    g = M.grid_result(cv_model, rf)
-    best = cv_model.bestModel
+    g, best = M.cross_validate(train, M.preparation())
+    train.unpersist()
     selector, forest = best.stages[0], best.stages[-1]
     imp = forest.featureImportances.toArray().tolist()
     rows = []
@@ -233,8 +237,9 @@ def run_flight_delay_model(spark: SparkSession, tables_dir: str) -> ModelRun:
         rows.append((g.best[0], g.best[1], i, s.slot, s.source_column, s.level, float(v)))
     report = spark.createDataFrame(rows, "num_trees int, max_depth int, position int, slot int, "
                                          "source_column string, level string, importance double")
-    predictions = best.transform(test).select("label", "prediction")
-    return ModelRun(profile, report, predictions, _metrics_row(spark, g.best, predictions))
+    predictions = stored("predictions", best.transform(test).select("label", "prediction"))
+    return ModelRun(profile, stored("model_report", report), predictions,
+                    stored("metrics", _metrics_row(spark, g.best, predictions)))
 
 
 def flight_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) -> DataFrame:
@@ -42,6 +43,12 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored under path; other errors are not hidden."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below :func:`work_root` for one run of a job."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
@@ -70,13 +77,20 @@ def _materialized_path(spark: SparkSession, df: DataFrame, label: str) -> str:
 _SHARED: dict[tuple, str] = {}
 
 
+def fingerprint(source: DataFrame) -> tuple:
+    """Rows of a file-based table and a checksum of their files' paths, lengths
+    and modification times; no column is read for it."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return tuple(source.select(file.cast("decimal(20,0)").alias("file")).agg(F.count("*"), F.sum("file")).first())
+
+
 def shared_table(spark: SparkSession, label: str, source: DataFrame, build) -> DataFrame:
     """``build()`` materialised once per session and per set of source files.
 
-    ``source`` is the table the result is derived from; its file list is part
-    of the key, so a different set of input files gives a new table.
+    ``source`` is the table the result is derived from. The key holds a
+    fingerprint of its files, so a table replaced in place gives a new result.
     """
-    key = (spark.sparkContext.applicationId, label, tuple(sorted(source.inputFiles())))
+    key = (spark.sparkContext.applicationId, label, fingerprint(source))
     path = _SHARED.get(key)
     if path is not None:
         try:

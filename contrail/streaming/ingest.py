@@ -21,6 +21,7 @@ from contrail.sources.csv_files import (
     root_path,
     write_staged,
 )
+from contrail.streaming.jobs import EVERY_FILE
 
 
 def ingest_flight_files(spark: SparkSession, source: str, dest: str, checkpoint: str,
@@ -30,7 +31,7 @@ def ingest_flight_files(spark: SparkSession, source: str, dest: str, checkpoint:
     Returns the staged table as read back."""
     root = root_path(source)
     quarantine = quarantine or dest.rstrip("/") + "_quarantine"
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", EVERY_FILE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.load(source).select(

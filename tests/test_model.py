@@ -2,6 +2,8 @@
 selection and the forest."""
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 from pyspark.sql import functions as F
 
 from contrail.operators import model as M
@@ -41,10 +43,18 @@ def test_forest_importances(spark, sf0001):
 def test_selector_in_pipeline_beats_mean(spark, sf0001):
     data = M.labelled(cleaned.complete_flight_rows(spark, sf0001))
     train, test = M.split(data)
-    rf = M.forest(10, 6)
-    fitted = M.sound_pipeline(rf).fit(M.spread(train))
+    prepared = M.preparation().fit(train)
+    fitted = PipelineModel([*prepared.stages, M.forest(10, 6).fit(prepared.transform(train))])
     metrics = M.regression_metrics(fitted.transform(test)).first()
     assert 0 < metrics.r2 <= 1
     labels = [r.label for r in train.select("label").collect()]
     preds = [r.prediction for r in fitted.transform(test).select("prediction").collect()]
     assert min(labels) <= min(preds) and max(preds) <= max(labels)
+
+
+def test_grid_search_picks_the_lowest_error_and_refits(spark, sf0001):
+    data = M.with_folds(M.labelled(cleaned.complete_flight_rows(spark, sf0001).withColumn("row_key", F.col("Distance").cast("string"))))
+    result, best = M.cross_validate(data, M.preparation(), num_trees=(2, 3), max_depth=(1, 4), folds=2)
+    assert [s[:2] for s in result.settings] == [(2, 1), (2, 4), (3, 1), (3, 4)]
+    assert result.best == min(result.settings, key=lambda s: s[2])[:2]
+    assert best.stages[-1].getNumTrees == result.best[0]

@@ -5,10 +5,13 @@ import bz2
 import gzip
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
+from contrail.functions import parse_decimal
 from contrail.operators.cleaning import FLIGHT_COLUMNS
+from contrail.session import shared_table
 from contrail.sources.csv_files import (
     infer_csv_schema,
     malformed_lines,
@@ -81,6 +84,12 @@ def test_classify_and_stage(spark):
     again = read_staged(spark, f"{root}/staged")
     assert again.where(F.col("Year") == 2008).count() == 3
     assert again.where(F.col("Year") == 2007).count() == 5
+    # The file came again without bad lines; another file's stay.
+    assert spark.read.parquet(f"{root}/staged_quarantine").count() == 0
+    write(f"{root}/src3/ontime/2006/z.csv", year_file(2006, 3, [(2, "1,2")]))
+    stage_flight_files(spark, f"{root}/src3", f"{root}/staged")
+    stage_flight_files(spark, f"{root}/src2", f"{root}/staged")
+    assert [r.file_name for r in spark.read.parquet(f"{root}/staged_quarantine").collect()] == ["ontime/2006/z.csv"]
 
 
 def test_malformed_report_from_table(spark):
@@ -121,3 +130,29 @@ def test_incremental_ingest_survives_restarts(spark):
     out = ingest_flight_files(spark, glob, dest, ckpt, max_files=1)
     assert out.count() == 21
     assert out.select("file_name", "line_no").distinct().count() == 21
+
+
+def test_ingest_takes_old_files_and_none_twice(spark):
+    root = tempfile.mkdtemp()
+    src, dest, ckpt = f"{root}/src", f"{root}/staged", f"{root}/ckpt"
+    write(f"{src}/ontime/2007/new.csv", year_file(2007, 10))
+    assert ingest_flight_files(spark, src + "/*/*/*", dest, ckpt).count() == 10
+    write(f"{src}/ontime/2007/old.csv", year_file(2007, 5))
+    month_ago = time.time() - 30 * 86_400
+    os.utime(f"{src}/ontime/2007/old.csv", (month_ago, month_ago))
+    assert ingest_flight_files(spark, src + "/*/*/*", dest, ckpt).count() == 15
+    write(f"{src}/ontime/2007/old.csv", year_file(2007, 6))
+    assert ingest_flight_files(spark, src + "/*/*/*", dest, ckpt).count() == 15
+
+
+def test_shared_table_follows_a_table_replaced_in_place(spark):
+    path = f"{tempfile.mkdtemp()}/t.parquet"
+    for rows in (10, 20):
+        spark.range(rows).coalesce(1).write.mode("overwrite").parquet(path)
+        source = spark.read.parquet(path)
+        assert shared_table(spark, "replaced", source, lambda source=source: source).count() == rows
+
+
+def test_numbers_end_with_the_text(spark):
+    rows = spark.createDataFrame([("12",), ("12\n",)], "v string").select(parse_decimal("v").alias("n")).collect()
+    assert [r.n for r in rows] == [12.0, None]
