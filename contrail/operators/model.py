@@ -10,7 +10,6 @@ label-aware on each training fold, so held-out rows never inform the features th
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import keyword_only
@@ -107,7 +106,7 @@ def with_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED, key: str = R
     return df.withColumn(FOLD, F.floor(uniform(key, seed + 1) * folds).cast("int"))
 
 
-def spread(df: DataFrame, rows_per_partition: int = 100_000, least: int = 8) -> DataFrame:
+def spread(df: DataFrame, rows_per_partition: int = 100_000, least: int = 4) -> DataFrame:
     """Training input dealt out by row key, in partitions of about
     rows_per_partition rows and at least ``least`` of them. Bootstrap samples
     depend on the partitions, so these depend on the data alone."""
@@ -117,9 +116,11 @@ def spread(df: DataFrame, rows_per_partition: int = 100_000, least: int = 8) ->
 def forest(num_trees: int = 10, max_depth: int = 10, features: str = "indexedFeatures") -> RandomForestRegressor:
     """Regression forest with Spark's defaults otherwise: variance impurity,
     bootstrap samples, 32 bins; seeded. Node ids are cached so that the trees
-    needn't travel with every task."""
+    needn't travel with every task, and each task's node statistics stay
+    within 64 MB, so that a small executor can train deep forests."""
     return RandomForestRegressor(labelCol="label", featuresCol=features, numTrees=num_trees,
-                                 maxDepth=max_depth, seed=SEED, cacheNodeIds=True)
+                                 maxDepth=max_depth, seed=SEED, cacheNodeIds=True,
+                                 maxMemoryInMB=64)
 
 
 def vector_indexer(input_col: str = "selectedFeatures") -> VectorIndexer:
@@ -140,13 +141,12 @@ class GridResult:
 
 
 def cross_validate(train: DataFrame, prepare: Pipeline | None = None, num_trees=NUM_TREES_GRID,
-                   max_depth=MAX_DEPTH_GRID, folds: int = FOLDS, at_once: int = 2) -> tuple[GridResult, PipelineModel]:
+                   max_depth=MAX_DEPTH_GRID, folds: int = FOLDS) -> tuple[GridResult, PipelineModel]:
     """Grid search by mean held-out RMSE over the folds of ``fold``, and the
     best setting refitted on all rows.
 
     ``prepare`` (selection, indexing) doesn't depend on the grid, so it is
-    fitted once per fold and its output serves the forests of all settings,
-    ``at_once`` of which are trained side by side.
+    fitted once per fold and its output serves the forests of all settings.
     """
     prepare = prepare or Pipeline(stages=[])
     settings = [(t, d) for t in num_trees for d in max_depth]
@@ -156,13 +156,8 @@ def cross_validate(train: DataFrame, prepare: Pipeline | None = None, num_trees=
         rows = fitted.transform(train).select("indexedFeatures", "label", FOLD).persist()
         kept, held = rows.where(F.col(FOLD) != fold), rows.where(F.col(FOLD) == fold)
         rows.count()
-
-        def error(setting, kept=kept, held=held):
-            return rmse_evaluator().evaluate(forest(*setting).fit(kept).transform(held))
-
-        with ThreadPoolExecutor(at_once) as pool:
-            for setting, value in zip(settings, pool.map(error, settings), strict=True):
-                errors[setting].append(value)
+        for setting in settings:
+            errors[setting].append(rmse_evaluator().evaluate(forest(*setting).fit(kept).transform(held)))
         rows.unpersist()
     result = grid_result([(t, d, sum(errors[t, d]) / folds) for t, d in settings])
     fitted = prepare.fit(train)
