@@ -148,7 +148,8 @@ def near_duplicate_components(docs: DataFrame, similarity: int = 85, block_rows:
     placed = (families.join(crowds, "component")
               .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
               .select(F.struct("component", "blocks", "block").alias("family"), F.col("id").alias("doc_id")))
-    sets = (docs.join(placed, "doc_id").select("family", "doc_id", "text").dropDuplicates(["doc_id"])
+    # Families grow with the corpus, so texts and families are always sorted and merged, never broadcast.
+    sets = (docs.join(placed.hint("merge"), "doc_id").select("family", "doc_id", "text").dropDuplicates(["doc_id"])
             .mapInArrow(_with_sets, "family struct<component:long,blocks:int,block:int>, doc_id long, shingles binary"))
     other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("family.blocks") - 1, F.lit(0))))
     grouped = (sets.select("family", "doc_id", "shingles", other.alias("other"))
