@@ -38,19 +38,19 @@ class _Words(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-        self.pack = struct.Struct("<I").pack
+        self.packed = [struct.pack("<I", k) for k in range(tokenizer.get_vocab_size())]
         self.tokens = tokenizer.model.tokenize
-        self.marks: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes | None:
+        if "\n" in word:
+            return self._lines(word)
         letters = word.rstrip(_MARKS)
-        if letters.isalpha() and max(letters) < "ɐ":  # one part of letters, then one of marks or none
-            shown = f" {letters}".encode().decode("latin-1").translate(_LETTERS)
-            ids = b"".join([self.pack(t.id) for t in self.tokens(shown)])
+        if letters.isalpha() and (letters.isascii() or max(letters) < "ɐ"):  # one part of letters, then one of marks or none
             if marks := word[len(letters) :]:
-                if marks not in self.marks:
-                    self.marks[marks] = encoded(self.tokenizer, [marks])[0]
-                ids += self.marks[marks]
+                ids = self[letters] + self._part(marks)
+            else:
+                ids = self._merged(f" {letters}")
         elif not word or word[-1].isspace():
             ids = None
         else:
@@ -58,6 +58,34 @@ class _Words(dict):
         self[word] = ids
         return ids
 
+    def _merged(self, letters: str) -> bytes:
+        """The ids of letters that are one part, after a space or not."""
+        if letters.isascii():
+            shown = letters.replace(" ", _LETTERS[0x20])
+        else:
+            shown = letters.encode().decode("latin-1").translate(_LETTERS)
+        packed = self.packed
+        return b"".join([packed[t.id] for t in self.tokens(shown)])
+
+    def _part(self, part: str) -> bytes:
+        """The ids of what stands without a space before it."""
+        if part not in self.parts:
+            letters = part.rstrip(_MARKS)
+            if letters.isalpha() and (letters.isascii() or max(letters) < "ɐ"):
+                self.parts[part] = self._merged(letters) + (self._part(part[len(letters) :]) if letters != part else b"")
+            else:
+                self.parts[part] = encoded(self.tokenizer, [part])[0]
+        return self.parts[part]
+
+    def _lines(self, word: str) -> bytes | None:
+        """The ids of words that only line ends part. A line end between other
+        characters is a part of its own; one beside white space isn't. The
+        whole is not remembered, since its like is seldom seen again."""
+        lines = word.split("\n")
+        if any(not line or line[0].isspace() or line[-1].isspace() for line in lines):
+            return None
+        return self[lines[0]] + b"".join([self._part("\n") + self._part(line) for line in lines[1:]])
+
 
 def encoded(tokenizer, texts: list[str]) -> list[bytes]:
     """The texts' ids as little-endian unsigned 32-bit integers."""
@@ -76,17 +104,16 @@ class TextEncoder:
         self.words = _Words(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > _REMEMBERED:
+        if len(self.words) + len(self.words.parts) > _REMEMBERED:
             self.words.clear()
-            self.words.marks.clear()
-        cut = [text.split(" ") for text in texts]
-        heads = encoded(self.tokenizer, [words[0] for words in cut])
+            self.words.parts.clear()
+        firsts = [text.partition(" ")[0] for text in texts]
         out = []
-        for text, words, head in zip(texts, cut, heads, strict=True):
+        for text, first, head in zip(texts, firsts, encoded(self.tokenizer, firsts), strict=True):
             try:
-                if words[0][-1:].isspace():
+                if first[-1:].isspace():
                     raise TypeError
-                out.append(head + b"".join(map(self.words.__getitem__, islice(words, 1, None))))
+                out.append(head + b"".join(map(self.words.__getitem__, islice(text.split(" "), 1, None))))
             except TypeError:  # white space in a row belongs together
                 out.append(encoded(self.tokenizer, [text])[0])
         return out
