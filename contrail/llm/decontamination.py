@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.tables import written
-from contrail.llm.words import ALPHANUMERIC, row_blocks, split_words
+from contrail.llm.words import ALPHANUMERIC, row_blocks, split_words, text_bytes
 
 WINDOW_WORDS = 13
 
@@ -164,15 +164,20 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 20_
     or text are ignored, and so are other columns. A benchmark of more than
     part_bytes is matched in parts, each small enough for a worker.
     """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    return _marked(rows, benchmark, part_bytes).drop("text")
+
+
+def _marked(rows: DataFrame, benchmark: DataFrame, part_bytes: int = 20_000_000) -> DataFrame:
+    """rows, which have a text, with n_words, spans and items."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // part_bytes) or 1
-    marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text",
-                         F.lit(0).cast("long").alias("n_words"), F.array().cast(_SPANS).alias("spans"),
+    marked = rows.select("*", F.lit(0).cast("long").alias("n_words"), F.array().cast(_SPANS).alias("spans"),
                          F.array().cast("array<string>").alias("items"))
     for part in range(parts):
-        shared = docs.sparkSession.sparkContext.broadcast(_items(benchmark, part, parts))
+        shared = rows.sparkSession.sparkContext.broadcast(_items(benchmark, part, parts))
         marked = marked.mapInArrow(_marking(shared), marked.schema)
-        marked = marked.drop("text") if part == parts - 1 else written(marked, "benchmark-part")
+        marked = marked if part == parts - 1 else written(marked, "benchmark-part")
     return marked
 
 
@@ -196,17 +201,48 @@ def _marking(shared):
     return mark
 
 
+def _judged(marked: DataFrame, share: int) -> DataFrame:
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["first"])
+    return (marked.withColumn("n_hit", hit)
+            .withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> DataFrame:
     """benchmark_spans with n_hit, the words in spans, and contaminated: words
     were hit, and at least one in share of all."""
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["first"])
-    return (benchmark_spans(docs, benchmark).withColumn("n_hit", hit)
-            .withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))))
+    return _judged(benchmark_spans(docs, benchmark), share)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> DataFrame:
-    """docs without its contaminated rows, all columns as they were."""
-    bad = written(contamination(docs, benchmark, share).where("contaminated").select(
-        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).distinct(), "contaminated")
-    same = docs["doc_id"].cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__key"))
-    return docs.join(bad, same, "left_anti")
+    """docs without its contaminated rows, and the other rows without the
+    passages that the benchmark holds too.
+
+    A passage is cut out from its first word to its last; all else in the text
+    and all other columns stay as they were. Where a cut brings the words of
+    another passage together, that one is cut out as well.
+    """
+    others = F.struct(*[docs[name] for name in docs.columns if name != "text"]).alias("others")
+    judged = _judged(_marked(docs.select(others, "text"), benchmark), share).where("NOT contaminated")
+    found = written(judged.select("others", "text", "spans"), "decontaminated")
+    clean = found.where("size(spans) = 0")
+    while not (held := found.where("size(spans) > 0")).isEmpty():
+        cut = held.mapInArrow(_cut, held.schema).select("others", "text")
+        found = written(_marked(cut, benchmark).select("others", "text", "spans"), "cut")
+        clean = clean.unionByName(found.where("size(spans) = 0"))
+    return clean.select(*[F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in docs.columns])
+
+
+def _cut(batches):
+    """Takes the words of spans out of each text, with what stands between them."""
+    for batch in batches:
+        for first, last in row_blocks(batch.column("text")):
+            rows = batch.slice(first, last - first)
+            words = split_words(rows.column("text"), ALPHANUMERIC, lower=True)
+            data, bounds = text_bytes(rows.column("text"))
+            keep = np.ones(len(data), dtype=bool)
+            for start, spans in zip(words.bounds.tolist(), rows.column("spans").to_pylist(), strict=False):
+                for span in spans:
+                    keep[words.starts[start + span["first"]] : words.ends[start + span["end"] - 1]] = False
+            texts = [data[a:b][keep[a:b]].tobytes().decode() for a, b in zip(bounds, bounds[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, f.type) if f.name == "text" else rows.column(f.name) for f in batch.schema], schema=batch.schema)

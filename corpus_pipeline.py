@@ -8,6 +8,7 @@ before it kept; its result is written as Parquet and read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.llm.decontamination import without_contaminated
 from contrail.llm.mixing import fit_mixture, sampled
@@ -30,8 +31,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents of which the benchmark holds a twentieth or more."""
-    return without_contaminated(docs, read_table(spark, tables_dir, "benchmark", ["item_id", "text"]))
+    """Drop the documents of which the benchmark holds a twentieth or more, and
+    cut shorter benchmark passages out of the others."""
+    left = without_contaminated(docs, read_table(spark, tables_dir, "benchmark", ["item_id", "text"]))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -71,6 +71,20 @@ def test_benchmark_windows_are_found(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {k for k, x in expected.items() if not x[3]}
 
 
+def test_short_benchmark_passages_are_cut_out(spark):
+    own = [f"own{k}" for k in range(1_000)]
+    one, two = ([f"{name}{k}" for k in range(20)] for name in ("one", "two"))
+    texts = [" ".join([*own[:500], "(É)", *one, "(ü)", *own[500:]]),
+             " ".join([*own[:500], *one[:10], *two, *one[10:], *own[500:]]),  # the second passage parts the first
+             " ".join([*own[:50], *one]), "Nothing, at all.", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("doc_id", "text", "doc_id AS spans")
+    benchmark = spark.createDataFrame([(1, " ".join(one)), (2, " ".join(two))], "item_id long, text string")
+    left = decontamination.without_contaminated(docs, benchmark)
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.text and r.text.split() for r in left.collect()} == {
+        0: [*own[:500], "(É)", "(ü)", *own[500:]], 1: own, 3: ["Nothing,", "at", "all."], 4: None}
+
+
 def test_empty_tables(spark):
     docs, benchmark = spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicate_components(docs).count() == 0
