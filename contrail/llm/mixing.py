@@ -70,24 +70,26 @@ class Mixture:
     centres: np.ndarray
     seed: int = 0
 
-    def draw(self, texts: pa.Array, sources: pa.Array, langs: pa.Array) -> tuple[np.ndarray, ...]:
+    def draw(self, ids: pa.Array, texts: pa.Array, sources: pa.Array, langs: pa.Array) -> tuple[np.ndarray, ...]:
         """Tokens, topic, probability and whether it is kept, for each document."""
         tokens, profiles = word_profiles(texts)
         topics = nearest(profiles, self.centres)
         chance = np.array([self.probabilities.get((_named(s, self.named[0]), _named(lang, self.named[1]), int(t)), 1.0)
                            for s, lang, t in zip(sources.to_pylist(), langs.to_pylist(), topics, strict=True)])
-        return tokens, topics, chance, _uniform(texts, self.seed) < chance
+        return tokens, topics, chance, _uniform(ids, texts, self.seed) < chance
 
 
 def _named(value, named: frozenset):
     return value if value in named else None
 
 
-def _uniform(texts: pa.Array, seed: int) -> np.ndarray:
-    """A number from 0 to 1 for each text that only depends on it and the seed."""
+def _uniform(ids: pa.Array, texts: pa.Array, seed: int) -> np.ndarray:
+    """A number from 0 to 1 for each document that only depends on its id, its
+    text and the seed, so that copies of a text are drawn apart."""
     import xxhash
 
-    drawn = np.array([xxhash.xxh3_64_intdigest(x or "", seed) for x in texts.to_pylist()], dtype=np.uint64)
+    drawn = np.array([xxhash.xxh3_64_intdigest(str(name), xxhash.xxh3_64_intdigest(x or "", seed))
+                      for name, x in zip(ids.to_pylist(), texts.to_pylist(), strict=True)], dtype=np.uint64)
     return mixed(drawn) / 2.0**64
 
 
@@ -138,15 +140,15 @@ def fit_mixture(docs: DataFrame, targets: Mapping[str, Mapping] | None = None, k
 
 def sampling_plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """For every row of docs (doc_id, text, source, lang): its topic, n_tokens,
-    probability, and kept, the draw. Rows with equal texts in one cell are
-    drawn alike. Texts without words take no share and have probability 1, or
+    probability, and kept, the draw. Copies of a text are drawn each; only rows
+    that also repeat the doc_id in one cell are drawn alike. Texts without words take no share and have probability 1, or
     that of their cell if others in it have words."""
 
     def planned(batches):
         for batch in batches:
             for first, last in row_blocks(batch.column(1)):
                 ids, texts, sources, langs = (batch.column(k).slice(first, last - first) for k in range(4))
-                tokens, topics, chance, kept = mixture.draw(texts, sources, langs)
+                tokens, topics, chance, kept = mixture.draw(ids, texts, sources, langs)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": ids, "topic": pa.array(topics, pa.int32()), "n_tokens": pa.array(tokens, pa.int64()),
                     "probability": pa.array(chance, pa.float64()), "kept": pa.array(kept, pa.bool_())})
@@ -157,11 +159,11 @@ def sampling_plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def sampled(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of docs that are drawn, all columns as they were."""
-    places = [docs.columns.index(name) for name in ("text", "source", "lang")]
+    places = [docs.columns.index(name) for name in ("doc_id", "text", "source", "lang")]
 
     def kept(batches):
         for batch in batches:
-            for first, last in row_blocks(batch.column(places[0])):
+            for first, last in row_blocks(batch.column(places[1])):
                 rows = batch.slice(first, last - first)
                 yield rows.filter(pa.array(mixture.draw(*(rows.column(k) for k in places))[3], pa.bool_()))
 

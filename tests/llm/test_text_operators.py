@@ -152,3 +152,9 @@ def test_raking_meets_all_margins(spark):
     assert kept.columns == docs.columns and len(plan) == docs.count() and kept.count() == sum(r.kept for r in plan)
     empty = spark.createDataFrame([], DOCS)
     assert mixing.sampling_plan(empty, mixing.fit_mixture(empty)).count() == 0
+
+
+def test_copies_are_drawn_each(spark):
+    docs = spark.range(2_000).selectExpr("id AS doc_id", "'the same few words' AS text", "'en' AS lang", "'web' AS source")
+    mixture = mixing.fit_mixture(docs, keep=0.6)
+    assert mixing.sampled(docs, mixture).count() == pytest.approx(1_200, abs=100)
