@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.topics import learn_topics, nearest, word_profiles
+from contrail.llm.tables import written
+from contrail.llm.topics import learn_topics, nearest, profile_rows, read_profiles, word_profiles
 from contrail.llm.words import mixed, row_blocks
 
 MARGINS = ("source", "lang", "topic")
@@ -104,7 +105,8 @@ def fit_mixture(docs: DataFrame, targets: Mapping[str, Mapping] | None = None, k
     table of cells. Tokens are counted over all documents, as words; keep is
     the share of them to draw.
     """
-    centres = learn_topics(docs, topics)
+    profiles = written(profile_rows(docs), "profiles")
+    centres = learn_topics(profiles, topics)
     rows = docs.groupBy("source", "lang").agg(F.count("*").alias("n"))
     total = rows.agg(F.sum("n")).first()[0] or 0
     named = tuple(frozenset(r[0] for r in rows.groupBy(margin).agg(F.sum("n").alias("n"))
@@ -114,19 +116,16 @@ def fit_mixture(docs: DataFrame, targets: Mapping[str, Mapping] | None = None, k
     def counted(batches):
         cells: dict[tuple, int] = {}
         for batch in batches:
-            for first, last in row_blocks(batch.column(0)):
-                texts, sources, langs = (batch.column(k).slice(first, last - first) for k in range(3))
-                tokens, profiles = word_profiles(texts)
-                for s, lang, topic, n in zip(sources.to_pylist(), langs.to_pylist(), nearest(profiles, centres).tolist(),
-                                             tokens.tolist(), strict=True):
-                    key = _named(s, named[0]), _named(lang, named[1]), topic
-                    cells[key] = cells.get(key, 0) + n
+            sources, langs, tokens, vectors = batch.columns
+            for s, lang, topic, n in zip(sources.to_pylist(), langs.to_pylist(), nearest(read_profiles(vectors), centres).tolist(),
+                                         tokens.to_pylist(), strict=True):
+                key = _named(s, named[0]), _named(lang, named[1]), topic
+                cells[key] = cells.get(key, 0) + n
         yield pa.RecordBatch.from_pylist([dict(zip((*MARGINS, "tokens"), (*key, n), strict=True)) for key, n in cells.items()],
                                          schema=pa.schema([("source", pa.string()), ("lang", pa.string()),
                                                            ("topic", pa.int32()), ("tokens", pa.int64())]))
 
-    table = (docs.select("text", F.col("source").cast("string"), F.col("lang").cast("string"))
-             .mapInArrow(counted, "source string, lang string, topic int, tokens long")
+    table = (profiles.mapInArrow(counted, "source string, lang string, topic int, tokens long")
              .groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).collect())
     cells = {tuple(r)[:3]: r["tokens"] for r in table}
     shares = []

@@ -5,9 +5,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from contrail.llm import chat, fertility, main_text, mixing, personal_data, token_store, toxicity
+from contrail.llm import chat, fertility, main_text, mixing, personal_data, token_store, topics, toxicity
 from contrail.llm.page_blocks import page_blocks
 from contrail.llm.templates import TemplateError, compile_template
 from contrail.session import fresh_dir
@@ -158,3 +159,15 @@ def test_copies_are_drawn_each(spark):
     docs = spark.range(2_000).selectExpr("id AS doc_id", "'the same few words' AS text", "'en' AS lang", "'web' AS source")
     mixture = mixing.fit_mixture(docs, keep=0.6)
     assert mixing.sampled(docs, mixture).count() == pytest.approx(1_200, abs=100)
+
+
+def test_many_copies_leave_the_topics_apart(spark):
+    chance = random.Random(5)
+    fields = [[f"{name}{k}" for k in range(30)] for name in ("sea", "law", "art")]
+    texts = [" ".join(chance.choices(field, k=60)) for field in fields for _ in range(40)]
+    # Of many texts, the one with the smallest hash is copied.
+    copied = spark.range(200_000).selectExpr("concat('one text that stands here many times ', id) AS text").selectExpr("min_by(text, xxhash64(text))").first()[0]
+    rows = spark.createDataFrame([(x,) for x in texts], "text string").unionByName(spark.range(5_000).selectExpr(f"'{copied}' AS text"))
+    centres = topics.learn_topics(topics.profile_rows(rows.selectExpr("text", "'web' AS source", "'en' AS lang")), 4)
+    found = topics.nearest(topics.word_profiles(pa.array([*texts, copied]))[1], centres).tolist()
+    assert [len(set(found[k : k + 40])) for k in (0, 40, 80)] == [1, 1, 1] and len(set(found)) == 4
