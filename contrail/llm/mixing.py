@@ -60,6 +60,16 @@ def tempered(tokens: Mapping, power: float) -> dict:
     return {value: n / sum(raised.values()) for value, n in raised.items()}
 
 
+def completed(target: Mapping, tokens: Mapping) -> dict:
+    """Target shares for all values of tokens: those that target leaves out
+    keep their present share, and target divides the rest."""
+    total = max(sum(tokens.values()), 1)
+    left_out = {value: n / total for value, n in tokens.items() if value not in target}
+    asked = sum(share for value, share in target.items() if tokens.get(value))
+    rest = (1 - sum(left_out.values())) / asked if asked else 0.0
+    return left_out | {value: share * rest for value, share in target.items()}
+
+
 @dataclass(frozen=True)
 class Mixture:
     """The probability of each (source, language, topic) cell, and what names
@@ -100,18 +110,20 @@ def fit_mixture(docs: DataFrame, targets: Mapping[str, Mapping] | None = None, k
 
     docs has text, source and lang. targets has shares by value for source,
     lang or topic; a margin without them gets its present token shares
-    tempered by power. Sources and languages with less than least_share of
-    the rows, and null ones, are pooled under the value None, which bounds the
-    table of cells. Tokens are counted over all documents, as words; keep is
+    tempered by power. Values that a margin's targets leave out keep their
+    present share, and the targets divide the rest. Sources and languages that
+    targets don't name and that have less than least_share of the tokens, and
+    null ones, are pooled under the value None, which bounds the table of
+    cells. Tokens are counted over all documents, as words; keep is
     the share of them to draw.
     """
     profiles = written(profile_rows(docs), "profiles")
     centres = learn_topics(profiles, topics)
-    rows = docs.groupBy("source", "lang").agg(F.count("*").alias("n"))
-    total = rows.agg(F.sum("n")).first()[0] or 0
-    named = tuple(frozenset(r[0] for r in rows.groupBy(margin).agg(F.sum("n").alias("n"))
-                            .where((F.col("n") >= least_share * total) & F.col(margin).isNotNull()).collect())
-                  for margin in ("source", "lang"))
+    targets = targets or {}
+    total = profiles.agg(F.sum("n_tokens")).first()[0] or 0
+    named = tuple(frozenset(r[0] for r in profiles.where(F.col(margin).isNotNull()).groupBy(margin).agg(F.sum("n_tokens").alias("n"))
+                            .where((F.col("n") > 0) & (F.col("n") >= least_share * total)).collect())
+                  | (frozenset(targets.get(margin) or ()) - {None}) for margin in ("source", "lang"))
 
     def counted(batches):
         cells: dict[tuple, int] = {}
@@ -133,7 +145,7 @@ def fit_mixture(docs: DataFrame, targets: Mapping[str, Mapping] | None = None, k
         tokens: dict = {}
         for key, n in cells.items():
             tokens[key[margin]] = tokens.get(key[margin], 0) + n
-        shares.append((targets or {}).get(name) or tempered(tokens, power))
+        shares.append(completed(targets[name], tokens) if targets.get(name) else tempered(tokens, power))
     return Mixture(rake(cells, shares, keep), named, centres, seed)
 
 

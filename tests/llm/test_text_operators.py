@@ -171,3 +171,15 @@ def test_many_copies_leave_the_topics_apart(spark):
     centres = topics.learn_topics(topics.profile_rows(rows.selectExpr("text", "'web' AS source", "'en' AS lang")), 4)
     found = topics.nearest(topics.word_profiles(pa.array([*texts, copied]))[1], centres).tolist()
     assert [len(set(found[k : k + 40])) for k in (0, 40, 80)] == [1, 1, 1] and len(set(found)) == 4
+
+
+def test_rare_sources_keep_their_share(spark):
+    rows = [(k, "a few words here", "en", "web" if k % 2 else "news") for k in range(3_000)]
+    rows += [(3_000, "long " * 4_000, "en", "book"), (3_001, "small piece", "en", "note"), (3_002, "of text", "en", "memo")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert mixing.fit_mixture(docs).named[0] == {"web", "news", "book"}
+    mixture = mixing.fit_mixture(docs, {"source": {"web": 0.5, "news": 0.3, "note": 0.2}})
+    assert mixture.named[0] == {"web", "news", "book", "note"}
+    chances = {source: max(p for key, p in mixture.probabilities.items() if key[0] == source) for source in (*mixture.named[0], None)}
+    assert min(chances.values()) > 0 and chances["note"] == 1
+    assert mixing.completed({"a": 3, "b": 1, "absent": 4}, {"a": 30, "b": 30, None: 40}) == pytest.approx({"a": 0.45, "b": 0.15, "absent": 0.6, None: 0.4})
