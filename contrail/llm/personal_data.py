@@ -50,7 +50,7 @@ _REWRITES = re.compile(
        | (?P<dot>(?:{_DOT})(?=[a-z0-9]))
        | (?P<digits>\b(?:plus\s+)?(?:{_NAME})(?:[\s,-]+(?:{_NAME}|[0-9]+)\b)+)
        | (?P<hidden>[\u00ad\u200b-\u200d\u2060\ufeff]+)""", re.VERBOSE | re.IGNORECASE)
-_HINT = re.compile(rf"[(\[{{<]\s*(?:at|dot|punkt|point|punto)\s*[)\]}}>]|\sdot\s|[\u00ad\u200b-\u200d\u2060\ufeff]|\b(?:{_NAME})[\s,-]+(?:{_NAME})\b", re.IGNORECASE)
+_HINT = re.compile(rf"[(\[{{<]\s*(?:at|dot|punkt|point|punto)\s*[)\]}}>]|\sdot\s|[\u00ad\u200b-\u200d\u2060\ufeff]|\b(?:{_NAME})[\s,-]+(?:{_NAME}|[0-9]+)\b", re.IGNORECASE)
 
 
 def _valid(kind: str, found: str) -> bool:

@@ -28,6 +28,7 @@ def tokenizer(name):
     ("4111 1111 1111 1112", [], []),
     ("4111 1111 1111 1111", ["4111 1111 1111 1111"], []),
     ("plus one five five five two three four nine", [], ["plus one five five five two three four nine"]),
+    ("plus four 9 one 5 two 7 three 3 four 1", [], ["plus four 9 one 5 two 7 three 3 four 1"]),
     ("jоe@mail.example.com", ["e@mail.example.com"], ["jоe@mail.example.com"]),
     ("", [], []),
 ])
