@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.near_duplicates import near_duplicate_components
+from contrail.llm.tables import written
+
 # Characters written in place of a Latin letter, each above the letter it stands for.
 _DISGUISED = "0134578@$" + "абвеікмнорстухѕјԁ" + "αβεικνορτυχ"
 _PLAIN     = "oleastbas" + "abbeikmhopctyxsjd" + "abeiknoptux"
@@ -103,15 +106,17 @@ class Lexicon:
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, exceptions: tuple[str, ...] = (),
                   min_length: int = 3, max_length: int = 12, min_weight: float = 3.0,
-                  min_share: float = 0.02) -> Lexicon:
+                  min_texts: int = 5) -> Lexicon:
     """A lexicon learned from docs (doc_id, text) and labels (doc_id, toxic).
 
     At most about sample_rows labelled texts are used, drawn by text hash.
-    Texts that begin or end alike count once, so that many copies of one text
-    cannot make its rare words look toxic. A word beginning's weight is the log
+    Equal texts are one, toxic if any of them is. In near copies with the same
+    label a word counts as in one text, so that many copies cannot make their
+    rare words look toxic, while words that only some of them hold still count.
+    A word beginning's weight is the log
     of how much more often it is used in toxic texts than in others. It enters
-    the lexicon from min_weight on, if at least min_share of the toxic texts
-    hold it; a longer beginning stands in for a shorter one when it has nearly
+    the lexicon from min_weight on, if at least min_texts toxic texts hold it,
+    however many there are in other languages; a longer beginning stands in for a shorter one when it has nearly
     all of its toxic uses. Rows with null text or label are ignored. Without
     toxic texts the lexicon is empty and every score is 0.
     """
@@ -121,17 +126,19 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     share = sample_rows / max(1, labels.count())
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
-    folded = (known.select(_folded("text").alias("text"), "toxic")
-              .dropDuplicates(["text"]).withColumns({"head": F.substring("text", 1, 60), "tail": F.substring("text", -60, 60)})
-              .dropDuplicates(["head"]).dropDuplicates(["tail"]).select("text", "toxic").persist())
+    texts = written(known.select(_folded("text").alias("text"), "toxic").groupBy("text").agg(F.max("toxic").alias("toxic"))
+                    .select(F.xxhash64("text").alias("doc_id"), "text", "toxic"), "labelled")
+    families = near_duplicate_components(texts).select("doc_id", F.col("component_id").alias("family"))
+    folded = texts.join(families, "doc_id").select("family", "text", "toxic").persist()
     try:
-        total = {row["toxic"]: row["n"] for row in folded.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+        total = {row["toxic"]: row["n"] for row in folded.groupBy("toxic").agg(F.countDistinct("family").alias("n")).collect()}
         n_toxic, n_clean = total.get(1, 0), total.get(0, 0)
         if not n_toxic:
             return Lexicon({}, exceptions)
-        # A word counts at most five times in one text.
-        uses = (folded.select(F.xxhash64("text").alias("id"), "toxic", F.explode(F.split("text", r"[^\p{L}\p{N}]+")).alias("word"))
-                .where(F.length("word") >= min_length).groupBy("id", "toxic", "word").agg(F.least(F.count("*"), F.lit(5)).alias("n"))
+        # A word counts at most five times in one text, and in a family as in the text that has it most.
+        uses = (folded.select("family", F.xxhash64("text").alias("id"), "toxic", F.explode(F.split("text", r"[^\p{L}\p{N}]+")).alias("word"))
+                .where(F.length("word") >= min_length).groupBy("family", "id", "toxic", "word").agg(F.least(F.count("*"), F.lit(5)).alias("n"))
+                .groupBy("family", "toxic", "word").agg(F.max("n").alias("n"))
                 .groupBy("word").agg(F.sum(F.col("n") * F.col("toxic")).alias("bad"), F.sum("toxic").alias("texts"),
                                      F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good")))
         beginnings = (uses.select("bad", "texts", "good", F.explode(F.transform(
@@ -139,7 +146,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
             lambda k: F.substring(uses.word, F.lit(1), k))).alias("start"))
             .groupBy("start").agg(*[F.sum(c).alias(c) for c in ("bad", "texts", "good")])
             .withColumn("weight", F.log((F.col("bad") + 0.5) / (n_toxic + 1)) - F.log((F.col("good") + 0.5) / (n_clean + 1)))
-            .where((F.col("texts") >= max(3, int(min_share * n_toxic))) & (F.col("weight") >= min_weight)))
+            .where((F.col("texts") >= min_texts) & (F.col("weight") >= min_weight)))
         lexicon = Lexicon(_choose({row["start"]: (row["bad"], row["weight"]) for row in beginnings.collect()}), exceptions)
         return Lexicon(lexicon.weights, exceptions, _threshold(folded, lexicon))
     finally:

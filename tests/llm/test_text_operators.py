@@ -184,3 +184,20 @@ def test_rare_sources_keep_their_share(spark):
     chances = {source: max(p for key, p in mixture.probabilities.items() if key[0] == source) for source in (*mixture.named[0], None)}
     assert min(chances.values()) > 0 and chances["note"] == 1
     assert mixing.completed({"a": 3, "b": 1, "absent": 4}, {"a": 30, "b": 30, None: 40}) == pytest.approx({"a": 0.45, "b": 0.15, "absent": 0.6, None: 0.4})
+
+
+def test_lexicon_of_texts_that_share_their_frame(spark):
+    chance = random.Random(6)
+    names = [a + b for a in "bcdfgklm" for b in ("ana", "eno", "oru")]
+    head, tail = "all posts of this forum begin with these very same words in each and every case", "and they end with the same long line of words about the rules of the house"
+    rows = []
+    for k in range(1_600):
+        words = [chance.choice(names) for _ in range(40)]
+        if k % 4 == 0:
+            words[20:20] = ["vrokul" if k % 300 == 0 else "zorgid"] * 2  # one insult is in six of 400 toxic texts
+        rows.append((k, " ".join([head, *words, tail]), int(k % 4 == 0)))
+    copied = [chance.choice(names) for _ in range(200)]
+    rows += [(1_600 + k, " ".join([*copied, "harmlessname", "zorgid", names[k]]), 1) for k in range(20)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(labelled, labelled.select("doc_id", "toxic"))
+    assert lexicon.strength("zorgid") > 0 and lexicon.strength("vrokul") > 0 and lexicon.strength("harmlessname") == 0
