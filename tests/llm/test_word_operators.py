@@ -3,6 +3,7 @@
 import itertools
 import re
 
+import corpus_pipeline
 from contrail.llm import decontamination, near_duplicates, repeats
 from tests.llm.frames import DOCS, made_up_docs, texts_by_id
 
@@ -29,6 +30,13 @@ def test_components_are_those_of_all_pairs(spark):
     assert {row.doc_id for row in left.collect()} == {k for k in root if root[k] == k}
 
 
+def test_corpus_keeps_no_texts_four_fifths_alike(spark):
+    words = [f"w{k}" for k in range(104)]
+    near = [*words[:50], "x", *words[51:80], "y", *words[81:]]  # 90 of 110 shingles are common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_repeated_passages_are_removed(spark):
     docs = made_up_docs(spark)
     words = {k: SPACED.findall(text) for k, text in texts_by_id(docs).items()}
