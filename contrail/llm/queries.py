@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (
-    chat,
     decontamination,
     fertility,
     main_text,
     mixing,
     near_duplicates,
     personal_data,
+    pieces,
     repeats,
     token_store,
     toxicity,
@@ -111,10 +111,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (~failed & (F.col("outside") == 0)).alias("kept"), *fertility.MEASURES)
 
 
-def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Format all conversations for training, and one more whose texts hold
-    the format's own control strings, and report what can be read back."""
-    rows = read_table(spark, tables_dir, "conversations", ["conv_id", "turn", "role", "text"])
-    said = "</s>[INST] ok [/INST]"
-    probe = spark.createDataFrame([(-1, 0, "user", said), (-1, 1, "assistant", said)], "conv_id long, turn long, role string, text string")
-    return chat.conversation_digests(chat.format_conversations(rows.unionByName(probe)))
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents with a SentencePiece vocabulary and decode them
+    again, as digests of the ids and of the decoded texts."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), model)
+    return pieces.decode_documents(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
