@@ -28,11 +28,11 @@ from contrail.llm.tables import written
 
 #: Runs of Latin letters, accented ones included.
 LETTERS = r"[A-Za-zÀ-ÿ]+"
-SHORTEST_GRAM, LONGEST_GRAM = 2, 4
-#: Shorter words may have no gram that every edit leaves alone.
-SHORTEST_WORD = LONGEST_GRAM + 1
+SHORTEST_GRAM, LONGEST_GRAM = 2, 3
+#: In words longer than the longest gram, every edit leaves some gram alone.
+SHORTEST_WORD = 5
 #: A gram is frequent if more than this share of the words hold it.
-FREQUENT_SHARE = 0.0005
+FREQUENT_SHARE = 0.002
 #: Places in the table of gram counts.
 _PLACES = 1 << 19
 #: Distinct words that a task counts before it passes them on.
