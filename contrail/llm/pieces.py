@@ -15,6 +15,7 @@ from functools import cache, lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -167,8 +168,10 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), _ROWS):
                 part = batch.slice(first, _ROWS)
-                ids = [[*encoder.encode(text), end] if text else [end] for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "ids": pa.array(ids, pa.list_(pa.int32()))})
+                ids = [np.array([*encoder.encode(text), end] if text else [end], np.int32) for text in part.column(1).to_pylist()]
+                bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "ids": lists})
 
     rows = docs.select("doc_id", "text")
     return rows.mapInArrow(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -184,7 +187,8 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), _ROWS):
                 part = batch.slice(first, _ROWS)
-                texts = [decode(ids or []) for ids in part.column(1).to_pylist()]
+                # Numbers of one flat array become Python ints far faster than those of nested lists.
+                texts = [decode(ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else []) for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     rows = encoded.select("doc_id", "ids")
