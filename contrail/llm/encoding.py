@@ -15,8 +15,8 @@ from itertools import islice
 
 import numpy as np
 
-#: Distinct words remembered by a worker process; about 150 MB.
-_REMEMBERED = 700_000
+#: Distinct words remembered by a worker process; about 55 MB.
+_REMEMBERED = 250_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -93,14 +93,14 @@ def encoded(tokenizer, texts: list[str]) -> list[bytes]:
 
 
 class TextEncoder:
-    """Encodes texts into little-endian unsigned 32-bit id arrays. Strings of
-    special tokens in a text are ordinary text."""
+    """Encodes texts into little-endian unsigned 32-bit id arrays, as the
+    tokenizer does by default: the string of a special token gives its id."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = _Words(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -111,10 +111,10 @@ class TextEncoder:
         out = []
         for text, first, head in zip(texts, firsts, encoded(self.tokenizer, firsts), strict=True):
             try:
-                if first[-1:].isspace():
+                if first[-1:].isspace() or any(token in text for token in self.special):
                     raise TypeError
                 out.append(head + b"".join(map(self.words.__getitem__, islice(text.split(" "), 1, None))))
-            except TypeError:  # white space in a row belongs together
+            except TypeError:  # white space in a row and special tokens belong together
                 out.append(encoded(self.tokenizer, [text])[0])
         return out
 

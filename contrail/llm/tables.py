@@ -1,8 +1,9 @@
-"""Intermediate tables of the text operators, kept in the shared work folder."""
+"""How the text operators pass tables on: between steps as files in the shared
+work folder, between Spark and Python in small batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import fresh_dir
 
@@ -14,3 +15,12 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Pass at most this many rows at a time between Spark and Python from now
+    on in this session. Spark's default is made for short rows; ten thousand
+    whole texts can fill the memory that workers have."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))

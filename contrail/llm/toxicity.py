@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import bisect
 import math
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 
@@ -26,6 +27,8 @@ _PLAIN     = "oleastbas" + "abbeikmhopctyxsjd" + "abeiknoptux"
 # Fullwidth letters and digits stand for themselves.
 _WIDE = "".join(map(chr, [*range(0xFF21, 0xFF3B), *range(0xFF41, 0xFF5B)]))
 _NARROW = "abcdefghijklmnopqrstuvwxyz" * 2
+# The word and the gap before a match, and the rest of its word with the gap and the word after it.
+_BEFORE, _AFTER = re.compile(r"\w+ +$"), re.compile(r"(\w*)( +\w+)?")
 _FOLD = str.maketrans(_DISGUISED + _WIDE, _PLAIN + _NARROW)
 
 
@@ -74,16 +77,11 @@ class Lexicon:
             self._built["all"] = found if len(found) else None
         return self._built["all"]
 
-    def strength(self, text: str) -> float:
-        """Weights of all matches at word beginnings outside exception
-        phrases, per thousand characters; short texts count as a thousand
-        characters in part, so one word in a long text still shows."""
-        automaton = self._automaton()
-        if automaton is None or not text:
-            return 0.0
-        folded = fold(text)
+    def _matches(self, folded: str) -> list[tuple[int, int, float]]:
+        """Start, end and weight of all matches at word beginnings outside
+        exception phrases."""
         matches, harmless = [], []
-        for end, (length, weight) in automaton.iter(folded):
+        for end, (length, weight) in self._automaton().iter(folded):
             start = end - length + 1
             if weight is None:
                 harmless.append((start, end))
@@ -96,7 +94,29 @@ class Lexicon:
             for _, b in harmless:
                 reach.append(max(b, reach[-1]) if reach else b)
             matches = [m for m in matches if not (k := bisect.bisect_right(starts, m[0])) or reach[k - 1] < m[1]]
-        return sum(m[2] for m in matches) / (1 + len(text) / 1000)
+        return matches
+
+    def phrases(self, text: str) -> set[str]:
+        """What stands around the matches: each one's word with the word
+        before it, and with the word after it."""
+        if self._automaton() is None:
+            return set()
+        folded, found = fold(text), set()
+        for start, end, _ in self._matches(folded):
+            before, after = _BEFORE.search(folded, max(0, start - 60), start), _AFTER.match(folded, end + 1)
+            if before:
+                found.add(before[0] + folded[start : after.end(1)])
+            if after[2]:
+                found.add(folded[start : after.end()])
+        return found
+
+    def strength(self, text: str) -> float:
+        """Weights of the matches per thousand characters; short texts count
+        as a thousand characters in part, so one word in a long text still
+        shows."""
+        if self._automaton() is None or not text:
+            return 0.0
+        return sum(m[2] for m in self._matches(fold(text))) / (1 + len(text) / 1000)
 
     def score(self, text: str) -> float:
         """0 to 1; 0.5 at the threshold."""
@@ -117,7 +137,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     of how much more often it is used in toxic texts than in others. It enters
     the lexicon from min_weight on, if at least min_texts toxic texts hold it,
     however many there are in other languages; a longer beginning stands in for a shorter one when it has nearly
-    all of its toxic uses. Rows with null text or label are ignored. Without
+    all of its toxic uses. Phrases with a neighbouring word that min_texts clean
+    texts hold and no toxic one become exceptions, next to those given. Rows with null text or label are ignored. Without
     toxic texts the lexicon is empty and every score is 0.
     """
     known = (docs.select("doc_id", "text").where("text IS NOT NULL")
@@ -147,12 +168,29 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
             .groupBy("start").agg(*[F.sum(c).alias(c) for c in ("bad", "texts", "good")])
             .withColumn("weight", F.log((F.col("bad") + 0.5) / (n_toxic + 1)) - F.log((F.col("good") + 0.5) / (n_clean + 1)))
             .where((F.col("texts") >= min_texts) & (F.col("weight") >= min_weight)))
-        lexicon = Lexicon(_choose({row["start"]: (row["bad"], row["weight"]) for row in beginnings.collect()}), exceptions)
-        return Lexicon(lexicon.weights, exceptions, _threshold(folded, lexicon))
+        weights = _choose({row["start"]: (row["bad"], row["weight"]) for row in beginnings.collect()})
+        lexicon = Lexicon(weights, (*exceptions, *_harmless_phrases(folded, Lexicon(weights, exceptions), min_texts)))
+        return Lexicon(weights, lexicon.exceptions, _threshold(folded, lexicon))
     finally:
         folded.unpersist()
 
 
+def _harmless_phrases(folded: DataFrame, lexicon: Lexicon, min_texts: int) -> list[str]:
+    """Phrases of a lexicon word and the word before or after it that stand in
+    at least min_texts families of clean texts and in no toxic text."""
+
+    def phrases(batches):
+        for batch in batches:
+            for family, text, toxic in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                found = sorted(lexicon.phrases(text))
+                yield pa.RecordBatch.from_pydict({"family": pa.array([family] * len(found), pa.int64()), "phrase": pa.array(found, pa.string()),
+                                                  "toxic": pa.array([toxic] * len(found), pa.int32())})
+
+    used = folded.select("family", "text", "toxic").mapInArrow(phrases, "family long, phrase string, toxic int")
+    counted = used.groupBy("phrase").agg(F.max("toxic").alias("toxic"), F.countDistinct("family").alias("n"))
+    return sorted(r["phrase"] for r in counted.where((F.col("toxic") == 0) & (F.col("n") >= min_texts)).collect())
+
+
 def _choose(found: dict[str, tuple[int, float]]) -> dict[str, float]:
     most = defaultdict(int)  # the most toxic uses that one more letter leaves
     for start, (bad, _) in found.items():
