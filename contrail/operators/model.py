@@ -10,9 +10,10 @@ label-aware on each training fold, so held-out rows never inform the features th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import keyword_only
+from pyspark import inheritable_thread_target, keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorIndexer
@@ -116,11 +117,11 @@ def spread(df: DataFrame, rows_per_partition: int = 100_000, least: int = 4) ->
 def forest(num_trees: int = 10, max_depth: int = 10, features: str = "indexedFeatures") -> RandomForestRegressor:
     """Regression forest with Spark's defaults otherwise: variance impurity,
     bootstrap samples, 32 bins; seeded. Node ids are cached so that the trees
-    needn't travel with every task, and each task's node statistics stay
-    within 64 MB, so that a small executor can train deep forests."""
+    needn't travel with every task. 256 MB of node statistics a task let it
+    split many nodes of a deep forest in one pass over the rows."""
     return RandomForestRegressor(labelCol="label", featuresCol=features, numTrees=num_trees,
                                  maxDepth=max_depth, seed=SEED, cacheNodeIds=True,
-                                 maxMemoryInMB=64)
+                                 maxMemoryInMB=256)
 
 
 def vector_indexer(input_col: str = "selectedFeatures") -> VectorIndexer:
@@ -141,12 +142,13 @@ class GridResult:
 
 
 def cross_validate(train: DataFrame, prepare: Pipeline | None = None, num_trees=NUM_TREES_GRID,
-                   max_depth=MAX_DEPTH_GRID, folds: int = FOLDS) -> tuple[GridResult, PipelineModel]:
+                   max_depth=MAX_DEPTH_GRID, folds: int = FOLDS, at_once: int = 2) -> tuple[GridResult, PipelineModel]:
     """Grid search by mean held-out RMSE over the folds of ``fold``, and the
     best setting refitted on all rows.
 
     ``prepare`` (selection, indexing) doesn't depend on the grid, so it is
-    fitted once per fold and its output serves the forests of all settings.
+    fitted once per fold and its output serves the forests of all settings, of
+    which ``at_once`` are trained side by side, the largest first.
     """
     prepare = prepare or Pipeline(stages=[])
     settings = [(t, d) for t in num_trees for d in max_depth]
@@ -156,8 +158,14 @@ def cross_validate(train: DataFrame, prepare: Pipeline | None = None, num_trees=
         rows = fitted.transform(train).select("indexedFeatures", "label", FOLD).persist()
         kept, held = rows.where(F.col(FOLD) != fold), rows.where(F.col(FOLD) == fold)
         rows.count()
-        for setting in settings:
-            errors[setting].append(rmse_evaluator().evaluate(forest(*setting).fit(kept).transform(held)))
+
+        def error(setting, kept=kept, held=held):
+            return rmse_evaluator().evaluate(forest(*setting).fit(kept).transform(held))
+
+        largest_first = sorted(settings, reverse=True)
+        with ThreadPoolExecutor(at_once) as pool:
+            for setting, found in zip(largest_first, pool.map(inheritable_thread_target(train.sparkSession)(error), largest_first)):
+                errors[setting].append(found)
         rows.unpersist()
     result = grid_result([(t, d, sum(errors[t, d]) / folds) for t, d in settings])
     fitted = prepare.fit(train)

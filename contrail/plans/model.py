@@ -12,10 +12,11 @@ that order.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import model as M
@@ -35,9 +36,18 @@ from contrail.plans.cleaned import flight_profile_report
 from contrail.session import fingerprint, fresh_dir, read_table, shared_table
 
 
+def row_key(source: DataFrame, table: str) -> Column:
+    """A key that no two rows of a stored table share and that stays when the
+    table is copied elsewhere: the CSV file and line a row came from where the
+    table says so, else its Parquet file's path below ``table`` and its place there."""
+    if {"file_name", "line_no"} <= set(source.columns):
+        return F.concat_ws(":", "file_name", F.col("line_no").cast("string"))
+    below = F.element_at(F.split(F.col("_metadata.file_path"), f"/{re.escape(table)}/?"), -1)
+    return F.concat_ws(":", below, F.col("_metadata.row_index").cast("string"))
+
+
 def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete rows with a stable ``row_key`` (source file name and row
-    position), written once per session as a work table that every later pass
+    """Complete rows with a stable ``row_key`` (see :func:`row_key`), written once per session as a work table that every later pass
     and every model job reads.
 
     The key makes the train/test split and the folds independent of how the
@@ -46,8 +56,7 @@ def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = read_table(spark, tables_dir, "flight_rows")
 
     def build() -> DataFrame:
-        raw = source.withColumn(M.ROW_KEY, F.concat_ws(":", F.col("_metadata.file_name"),
-                                                       F.col("_metadata.row_index").cast("string")))
+        raw = source.withColumn(M.ROW_KEY, row_key(source, "flight_rows.parquet"))
         return complete_rows(clean_flights(raw, key=M.ROW_KEY), key=M.ROW_KEY)
 
     return shared_table(spark, "complete-flight-rows", source, build)
