@@ -11,6 +11,7 @@ from contrail.functions import hhmm_hour, tidy_code
 from contrail.operators import cleaning, profiling
 from contrail.operators.cleaning import TARGET
 from contrail.operators.delays import approx_quantiles
+from contrail.operators.history import prior_delay_features
 from contrail.session import read_table
 
 # Candidate predictors whose correlation with arrival delay is reported.
@@ -209,3 +210,19 @@ def flight_sql_view(spark: SparkSession, tables_dir: str, query: str | None = No
         f"avg(DepDelay) AS mean_dep_delay FROM {name} GROUP BY UniqueCarrier"
     )
     return spark.sql(query)
+
+
+def delay_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned flights with the recent mean delays of their origin, carrier and
+    route: further inputs of the delay model that are known the day before."""
+    return prior_delay_features(clean_flight_rows(spark, tables_dir))
+
+
+def describe_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, first and last value of each text column of the cleaned flights,
+    all-null columns left out; values compare byte by byte."""
+    w, all_null, _ = _pruned(spark, tables_dir)
+    columns = [c for c, t in w.dtypes if t == "string" and c not in all_null]
+    found = w.agg(*[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("n"), F.min(c).alias("min_value"),
+                             F.max(c).alias("max_value")).alias(c) for c in columns])
+    return found.select(F.inline(F.array(*columns)))

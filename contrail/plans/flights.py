@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from contrail.functions import day_of_year
 from contrail.operators import delays, quality
+from contrail.operators.connections import missed_connections as count_missed
+from contrail.operators.history import disruption_days
 from contrail.operators.cleaning import FLIGHT_COLUMNS
 from contrail.operators.profiling import approx_distinct_counts, distinct_counts
 from contrail.session import fresh_dir, read_table, shared_table
@@ -154,3 +156,15 @@ def distinct_counts_per_column(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_counts(raw_flights(spark, tables_dir), FLIGHT_COLUMNS)
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where passengers miss their next flight: connections per transfer
+    airport and how many of them delays broke."""
+    return count_missed(distinct_flights(spark, tables_dir))
+
+
+def airport_disruption_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an airport ran worse than in the four weeks before, as
+    storms, strikes and outages make it."""
+    return disruption_days(distinct_flights(spark, tables_dir))

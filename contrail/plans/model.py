@@ -253,3 +253,29 @@ def run_flight_delay_model(spark: SparkSession, tables_dir: str, out: str | None
 
 def flight_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_flight_delay_model(spark, tables_dir).metrics
+
+
+def next_year_delay_forecast(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Does the model still hold a year on? Fit and tune it on all years before
+    the latest, score every flight of that year, and report the errors by month.
+
+    Levels unseen in training score like the level without a slot. The scored
+    flights are written to ``out``, by default a fresh work folder. Records of a
+    single year give no rows."""
+    c = _complete(spark, tables_dir)
+    if "Year" not in c.columns:  # a single year is a constant column, which was pruned
+        return spark.createDataFrame([], "Month int, n_rows long, mean_arr_delay double, depdelay_rmse double, model_rmse double, model_bias double")
+    if "Month" not in c.columns:
+        c = c.withColumn("Month", F.lit(read_table(spark, tables_dir, "flight_rows", ["Month"]).first()[0]))
+    latest = c.agg(F.max("Year")).first()[0]
+    data = M.labelled(c)
+    train = M.spread(M.with_folds(data.where(F.col("Year") < latest))).persist(StorageLevel.MEMORY_AND_DISK)
+    _, best = M.cross_validate(train, M.preparation())
+    train.unpersist()
+    out = out or fresh_dir(spark, "next-year-forecasts")
+    (best.transform(data.where(F.col("Year") == latest)).select("Month", "DepDelay", "label", "prediction")
+     .write.mode("overwrite").parquet(out))
+    error, naive = F.col("prediction") - F.col("label"), F.col("DepDelay") - F.col("label")
+    return (spark.read.parquet(out).groupBy("Month")
+            .agg(F.count("*").alias("n_rows"), F.avg("label").alias("mean_arr_delay"), F.sqrt(F.avg(naive * naive)).alias("depdelay_rmse"),
+                 F.sqrt(F.avg(error * error)).alias("model_rmse"), F.avg(error).alias("model_bias")))
