@@ -29,6 +29,7 @@ from contrail.operators.features import (
 )
 from contrail.operators.features import category_index as index_levels
 from contrail.operators.features import one_hot_levels as one_hot
+from contrail.operators.forecast import departure_facts_of_records, departure_preparation
 from contrail.operators.selection import chi_square_scores as score_slots
 from contrail.operators.selection import selected_slots, slot_categories, top_slots
 from contrail.operators.cleaning import clean_flights, complete_rows
@@ -279,3 +280,15 @@ def next_year_delay_forecast(spark: SparkSession, tables_dir: str, out: str | No
     return (spark.read.parquet(out).groupBy("Month")
             .agg(F.count("*").alias("n_rows"), F.avg("label").alias("mean_arr_delay"), F.sqrt(F.avg(naive * naive)).alias("depdelay_rmse"),
                  F.sqrt(F.avg(error * error)).alias("model_rmse"), F.avg(error).alias("model_bias")))
+
+
+def save_departure_model(spark: SparkSession, tables_dir: str, path: str, **grid) -> str:
+    """Tune and fit a forest of arrival delay on what is known when a flight
+    leaves, over all complete flight records, and save it under ``path``, which
+    must not exist yet. ``grid`` goes to the grid search."""
+    facts = departure_facts_of_records(_complete(spark, tables_dir), M.ROW_KEY)
+    train = M.spread(M.with_folds(facts)).persist(StorageLevel.MEMORY_AND_DISK)
+    _, best = M.cross_validate(train, departure_preparation(), **grid)
+    train.unpersist()
+    best.write().save(path)
+    return path
