@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.page_blocks import Block, page_blocks
+from contrail.llm.tables import hashed_sample
 
 # Tag and names of elements that hold an article.
 _ARTICLES = """
@@ -82,7 +83,7 @@ def labelled_page(texts: list[str], chance: random.Random) -> str:
 
 def _features(block: Block) -> list[str]:
     size = len(block.text)
-    return ["any", f"own {block.tags[-1] if block.tags else ''}", *{f"in {tag}" for tag in block.tags}, *(f"named {x}" for x in block.names),
+    return ["any", f"own {block.tag}", *(f"in {tag}" for tag in block.tags), *(f"named {x}" for x in block.names),
             f"size {min(size, 1_000).bit_length()}", f"linked {round(4 * block.linked)}", f"stop {block.text[-1] in '.!?:;'}"]
 
 
@@ -143,9 +144,8 @@ class MainTextField:
 
 def learn_main_text(pages: DataFrame, sample_rows: int = 200, training_pages: int = 600, seed: int = 5) -> MainTextField:
     """A field trained on training_pages labelled pages, built from the text
-    of at most sample_rows pages, those with the smallest hash of their html."""
-    sample = pages.where("html IS NOT NULL").select("html").orderBy(F.xxhash64("html"), "html").limit(sample_rows).collect()
-    texts = [b.text[:2_000] for row in sample for b in page_blocks(row["html"])] or ["Some text. It has two sentences."]
+    of at most sample_rows different pages, those with the smallest hash of their html."""
+    texts = [b.text[:2_000] for page in hashed_sample(pages, "html", sample_rows) for b in page_blocks(page)] or ["Some text. It has two sentences."]
     chance = random.Random(seed)
     return MainTextField().train([page_blocks(labelled_page(texts, chance)) for _ in range(training_pages)])
 
@@ -153,7 +153,8 @@ def learn_main_text(pages: DataFrame, sample_rows: int = 200, training_pages: in
 def extract_main_text(pages: DataFrame, field: MainTextField) -> DataFrame:
     """page_id, url and text of every row of pages (page_id, url, html): the
     blocks of main text in page order, parted by an empty line. Null, empty and
-    broken pages give what text they have, or ''. Other columns are ignored."""
+    broken pages give what text they have, or ''. Long pages are read whole.
+    Other columns are ignored."""
 
     def extracted(batches):
         for batch in batches:

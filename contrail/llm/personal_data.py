@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +25,10 @@ _PATTERNS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+# Where in a run of its first characters a match can start at all: a search from a later one reaches the same end. So a
+# long run is read once, not once for each of its characters.
+_RUN_START = {"email": re.compile(r"(?<![A-Za-z0-9._%+-])" + _PATTERNS["email"].pattern),
+              "ip": re.compile(r"(?<![0-9])" + _PATTERNS["ip"].pattern)}
 _DIGIT = re.compile("[0-9]")
 
 # Look-alikes of Latin letters, each above its letter, and of signs.
@@ -44,9 +49,10 @@ _SPELLED = {name: str(k) for line in _NAMES.split("\n") for k, name in enumerate
 _NAME = "|".join(sorted(_SPELLED, key=len, reverse=True))
 # Domain endings that make "at .. dot .." an address and not prose.
 _ENDINGS = "com|org|net|edu|gov|info|io|co|eu|us|uk|de|fr|es|example|test"
-_AT, _DOT = r"\s*[(\[{<]\s*at\s*[)\]}>]\s*", r"\s*[(\[{<]\s*(?:dot|punkt|point|punto)\s*[)\]}>]\s*|\s+dot\s+"
+_AT = r"(?:(?<!\s)\s+)?[(\[{<]\s*at\s*[)\]}>]\s*"
+_DOT = r"(?:(?<!\s)\s+)?[(\[{<]\s*(?:dot|punkt|point|punto)\s*[)\]}>]\s*|(?<!\s)\s+dot\s+"
 _REWRITES = re.compile(
-    rf"""(?P<at>{_AT}|\s+at\s+(?=[a-z0-9-]+(?:(?:{_DOT}|\.)[a-z0-9-]+)*(?:{_DOT})(?:{_ENDINGS})\b))
+    rf"""(?P<at>{_AT}|(?<!\s)\s+at\s+(?=[a-z0-9-]+(?:(?:{_DOT}|\.)[a-z0-9-]+)*(?:{_DOT})(?:{_ENDINGS})\b))
        | (?P<dot>(?:{_DOT})(?=[a-z0-9]))
        | (?P<digits>\b(?:plus\s+)?(?:{_NAME})(?:[\s,-]+(?:{_NAME}|[0-9]+)\b)+)
        | (?P<hidden>[\u00ad\u200b-\u200d\u2060\ufeff]+)""", re.VERBOSE | re.IGNORECASE)
@@ -57,7 +63,8 @@ def _valid(kind: str, found: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        parts = [part.lstrip("0") for part in found.split(".")]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     digits = [int(x) for x in _DIGIT.findall(found)]
     if kind == "phone":
         return 8 <= len(digits) <= 15
@@ -65,11 +72,23 @@ def _valid(kind: str, found: str) -> bool:
     return 16 <= len(digits) <= 19 and (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
 
 
+def _matches(kind: str, text: str) -> Iterator[re.Match]:
+    """The leftmost matches that don't overlap, in time that grows with the text."""
+    anywhere, run_start, at = _PATTERNS[kind], _RUN_START.get(kind), 0
+    if not run_start:
+        yield from anywhere.finditer(text)
+        return
+    # After a match the rest of its run may start another one.
+    while match := anywhere.match(text, at) or run_start.search(text, at):
+        yield match
+        at = match.end()
+
+
 def identifiers(text: str) -> Iterator[tuple[str, int, int]]:
     """(kind, start, end) of each identifier as written, by kind, then place."""
     for kind in KINDS:
         if _NEEDED[kind] in text:
-            for match in _PATTERNS[kind].finditer(text):
+            for match in _matches(kind, text):
                 if _valid(kind, match[0]):
                     yield kind, *match.span()
 
@@ -116,9 +135,11 @@ def disguised_identifiers(text: str, known: list[tuple[str, int, int]]) -> Itera
     text; none that lies within a known one."""
     plain = PlainText(text)
     if plain.changed:
+        spans = sorted((start, end) for _, start, end in known)
+        starts, reach = [start for start, _ in spans], [0, *accumulate((end for _, end in spans), max)]
         for kind, a, b in identifiers(plain.text):
             start, end = plain.source(a, b)
-            if not any(x <= start and end <= y for _, x, y in known):
+            if end > reach[bisect_right(starts, start)]:
                 yield kind, start, end
 
 
@@ -129,7 +150,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """doc_id, written and disguised for every row of docs (doc_id, text):
     the identifiers found as they stand and those found in disguise, by kind
     and place, as character offsets with the end left out. Null and empty texts
-    have none; repeated rows are searched each; other columns are ignored."""
+    have none; repeated rows are searched each; other columns are ignored. Long
+    texts are searched whole, in time that grows with their length."""
 
     def found(batches):
         spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.encoding import text_encoder
+from contrail.llm.tables import hashed_sample
 from contrail.llm.words import row_blocks
 
 BLOCK_SCHEMA = ("shard int, block int, first_id long, dictionary string, doc_ids array<long>, "
@@ -51,11 +52,10 @@ def _codec(dictionary: bytes):
 
 def train_dictionary(docs: DataFrame, tokenizer: str, sample_rows: int = 500, size: int = 65_536) -> bytes:
     """A zstandard dictionary trained on the serialized ids of at most
-    sample_rows documents, those with the smallest text hash. It only affects
-    the size of the store. Too few or too short documents to train on give an
-    empty dictionary, and the frames then stand alone."""
-    sample = (docs.select(F.coalesce("text", F.lit("")).alias("text")).orderBy(F.xxhash64("text"), "text")
-              .limit(sample_rows).coalesce(1))
+    sample_rows different texts, those with the smallest hashes. It only
+    affects the size of the store. Too few or too short texts to train on give
+    an empty dictionary, and the frames then stand alone."""
+    sample = docs.sparkSession.createDataFrame([(x,) for x in hashed_sample(docs, "text", sample_rows)], "text string").coalesce(1)
 
     def train(batches):
         import zstandard
