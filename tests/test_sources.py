@@ -13,9 +13,11 @@ from contrail.functions import parse_decimal
 from contrail.operators.cleaning import FLIGHT_COLUMNS
 from contrail.session import shared_table
 from contrail.sources.csv_files import (
+    classify_lines,
     infer_csv_schema,
     malformed_lines,
     numbered_lines,
+    read_quarantine,
     read_staged,
     stage_flight_files,
 )
@@ -92,6 +94,24 @@ def test_classify_and_stage(spark):
     assert [r.file_name for r in spark.read.parquet(f"{root}/staged_quarantine").collect()] == ["ontime/2006/z.csv"]
 
 
+def test_text_is_read_once_for_splits_and_once_for_lines(spark):
+    root = tempfile.mkdtemp()
+    write(f"{root}/ontime/2008/x.csv", year_file(2008, 20))
+    plan = classify_lines(numbered_lines(spark, root))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1  # the table of splits comes from its checkpoint
+
+
+def test_quarantine_keeps_entries_of_other_files(spark):
+    root = tempfile.mkdtemp()
+    write(f"{root}/a/2008", year_file(2008, 3, [(2, "1,2"), (3, "1,2,3")]))
+    write(f"{root}/b/x=1 +%.csv", year_file(2007, 3, [(2, "1")]))
+    write(f"{root}/c/good.csv", year_file(2006, 3))
+    for part in ("c", "a", "b", "a"):
+        stage_flight_files(spark, f"{root}/{part}", f"{root}/staged")
+    found = sorted((r.file_name, r.line_no, r.field_count) for r in read_quarantine(spark, f"{root}/staged_quarantine").collect())
+    assert found == [("2008", 3, 2), ("2008", 4, 3), ("x=1 +%.csv", 3, 1)]
+
+
 def test_malformed_report_from_table(spark):
     rows = [("f1", 1, HEADER), ("f1", 2, flight_line(2008, 1)), ("f1", 3, "a,b"), ("f1", 4, "\r"),
             ("f1", 5, HEADER + "\r"), ("f1", 6, flight_line(2008, 2).replace('"C1"', '"C,1"')),
