@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.feature import Bucketizer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -163,3 +163,28 @@ def slot_values(encoded: DataFrame, layout: FeatureLayout, slots: Sequence[int])
     """Vector of the chosen slots, in the given order."""
     exprs = [layout.slots[s].expression() for s in slots]
     return array_to_vector(F.array(*exprs))
+
+
+def sparse_features(complete: DataFrame, layout: FeatureLayout, label: str) -> DataFrame:
+    """Each row's ``label`` and full feature vector, as the ``slots`` that are not
+    zero, ascending, and their ``values``. Levels that the layout doesn't know
+    have no slot."""
+    encoded = encode_scalars(complete, layout.edges)
+    first: dict[str, int] = {}
+    for s in layout.slots:
+        first.setdefault(s.source_column, s.slot)
+    blocks = [c for c in CATEGORICAL_COLUMNS if c in first]
+    if blocks:
+        encoded = StringIndexerModel.from_arrays_of_labels(
+            [layout.levels[c] for c in blocks], inputCols=blocks, outputCols=[f"{c}_rank" for c in blocks], handleInvalid="keep").transform(encoded)
+
+    def entry(slot, value) -> Column:
+        return F.struct(slot.cast("int").alias("slot"), value.cast("double").alias("value"))
+
+    entries = [entry(F.lit(s.slot), F.col(s.source_column)) for s in layout.slots if s.level is None]
+    for c in blocks:
+        rank = F.col(f"{c}_rank")
+        entries.append(entry(first[c] + rank, (rank < len(layout.levels[c]) - 1).cast("int")))
+    filled = F.filter(F.array(*entries), lambda e: e["value"] != 0)
+    return (encoded.select(F.col(label).cast("double").alias("label"), filled.alias("filled"))
+            .select("label", F.col("filled.slot").alias("slots"), F.col("filled.value").alias("values")))

@@ -11,6 +11,7 @@ from contrail.functions import hhmm_hour, tidy_code
 from contrail.operators import cleaning, profiling
 from contrail.operators.cleaning import TARGET
 from contrail.operators.delays import approx_quantiles
+from contrail.operators.drift import column_drift
 from contrail.operators.history import prior_delay_features
 from contrail.session import read_table
 
@@ -19,6 +20,9 @@ CORRELATION_CANDIDATES = (
     "DayOfWeek", "DepTime", "CRSDepTime", "CRSArrTime", "CRSElapsedTime", "DepDelay", "Distance", "TaxiOut",
 )
 
+# Cleaned columns whose values have an order that matters; the others are codes.
+MEASURES = ("DepTime", "CRSDepTime", "CRSArrTime", "CRSElapsedTime", "ArrDelay", "DepDelay", "Distance", "TaxiOut")
+
 # The clock-time columns that the model reduces to hours.
 HHMM_COLUMNS = ("DepTime", "CRSDepTime", "CRSArrTime")
 
@@ -226,3 +230,9 @@ def describe_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = w.agg(*[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("n"), F.min(c).alias("min_value"),
                              F.max(c).alias("max_value")).alias(c) for c in columns])
     return found.select(F.inline(F.array(*columns)))
+
+
+def model_input_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does a model trained on the past still fit its inputs? Compares each
+    column of the latest year's cleaned flights with all earlier ones."""
+    return column_drift(clean_flight_rows(spark, tables_dir), "Year", MEASURES)

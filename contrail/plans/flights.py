@@ -12,6 +12,7 @@ from contrail.functions import day_of_year
 from contrail.operators import delays, quality
 from contrail.operators.connections import missed_connections as count_missed
 from contrail.operators.history import disruption_days
+from contrail.operators.network import transfer_airports
 from contrail.operators.cleaning import FLIGHT_COLUMNS
 from contrail.operators.profiling import approx_distinct_counts, distinct_counts
 from contrail.session import fresh_dir, read_table, shared_table
@@ -168,3 +169,9 @@ def airport_disruption_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which an airport ran worse than in the four weeks before, as
     storms, strikes and outages make it."""
     return disruption_days(distinct_flights(spark, tables_dir))
+
+
+def critical_transfer_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where would a closure hurt the network most? Airport pairs that each
+    airport alone connects with one stop, by month."""
+    return transfer_airports(raw_flights(spark, tables_dir))

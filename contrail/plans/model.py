@@ -26,6 +26,7 @@ from contrail.operators.features import (
     encode_scalars,
     fit_distance_bins,
     fit_layout,
+    sparse_features,
 )
 from contrail.operators.features import category_index as index_levels
 from contrail.operators.features import one_hot_levels as one_hot
@@ -35,6 +36,7 @@ from contrail.operators.selection import selected_slots, slot_categories, top_sl
 from contrail.operators.cleaning import clean_flights, complete_rows
 from contrail.plans.cleaned import flight_profile_report
 from contrail.session import fingerprint, fresh_dir, read_table, shared_table
+from contrail.sources.csv_files import stage_flight_files
 
 
 def row_key(source: DataFrame, table: str) -> Column:
@@ -89,6 +91,15 @@ def feature_vector_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_layout(_complete(spark, tables_dir)).table(spark)
 
 
+def encoded_training_set(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the label and the feature vector of every complete flight to
+    ``out``, by default a fresh work folder, for learners outside this library."""
+    c = _complete(spark, tables_dir)
+    out = out or fresh_dir(spark, "encoded-training-set")
+    sparse_features(c, fit_layout(c), "ArrDelay").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 @dataclass
 class Selection:
     complete: DataFrame
@@ -256,6 +267,20 @@ def flight_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_flight_delay_model(spark, tables_dir).metrics
 
 
+def csv_to_delay_model(spark: SparkSession, csv_dir: str, out: str | None = None) -> DataFrame:
+    """From a folder of on-time CSV files to a model of arrival delay.
+
+    Lands the files as ``flight_rows.parquet`` under ``out``, by default a fresh
+    work folder, with malformed lines set aside, then writes the tables of
+    :func:`run_flight_delay_model` beside it. Returns its metrics and the number
+    of rows staged and of those complete enough to train on."""
+    out = out or fresh_dir(spark, "csv-to-delay-model")
+    staged = stage_flight_files(spark, csv_dir, f"{out}/flight_rows.parquet")
+    metrics = run_flight_delay_model(spark, out, out).metrics
+    return metrics.select(F.lit(staged.count()).cast("long").alias("staged_rows"),
+                          F.lit(_complete(spark, out).count()).cast("long").alias("complete_rows"), "*")
+
+
 def next_year_delay_forecast(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Does the model still hold a year on? Fit and tune it on all years before
     the latest, score every flight of that year, and report the errors by month.
