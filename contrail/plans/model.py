@@ -31,10 +31,11 @@ from contrail.operators.features import (
 from contrail.operators.features import category_index as index_levels
 from contrail.operators.features import one_hot_levels as one_hot
 from contrail.operators.forecast import departure_facts_of_records, departure_preparation
+from contrail.operators.risk import late_share_by_tenth
 from contrail.operators.selection import chi_square_scores as score_slots
 from contrail.operators.selection import selected_slots, slot_categories, top_slots
 from contrail.operators.cleaning import clean_flights, complete_rows
-from contrail.plans.cleaned import flight_profile_report
+from contrail.plans.cleaned import clean_flight_rows, flight_profile_report
 from contrail.session import fingerprint, fresh_dir, read_table, shared_table
 from contrail.sources.csv_files import stage_flight_files
 
@@ -317,3 +318,16 @@ def save_departure_model(spark: SparkSession, tables_dir: str, path: str, **grid
     train.unpersist()
     best.write().save(path)
     return path
+
+
+def late_arrival_risk(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Which flights are likely to be late, going by the schedule? Learns from
+    all years before the latest and checks the forecasts on that year.
+
+    The risk of every flight of the year is written to ``out``, by default a
+    fresh work folder. Records of a single year give no rows."""
+    flights = clean_flight_rows(spark, tables_dir)
+    first, latest = flights.agg(F.min("Year"), F.max("Year")).first()
+    if first == latest:
+        return spark.createDataFrame([], "tenth int, n_rows long, mean_risk double, late_share double")
+    return late_share_by_tenth(flights, latest, out or fresh_dir(spark, "late-arrival-risk"))
