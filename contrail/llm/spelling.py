@@ -18,6 +18,7 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -38,18 +39,24 @@ _PLACES = 1 << 19
 #: Distinct words that a task counts before it passes them on.
 _HELD_WORDS = 300_000
 _END = "\n"
+_SMALL = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
+
+
+def small_letters(text: str) -> str:
+    """text with A-Z in lower case and all other characters as they are. Bytes
+    are translated much faster than the characters of accented texts."""
+    return text.encode().translate(_SMALL).decode()
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """word and n, how often it stands in the texts of docs: runs of Latin
     letters with A-Z in lower case. Null and empty texts have none."""
-    small = str.maketrans({c: c.lower() for c in map(chr, range(0x41, 0x5B))})
 
     def counted(batches):
         found, runs = Counter(), re.compile(LETTERS)
         for batch in batches:
             for text in batch.column(0):
-                found.update(runs.findall((text.as_py() or "").translate(small)))
+                found.update(runs.findall(small_letters(text.as_py() or "")))
                 if len(found) > _HELD_WORDS:
                     yield _counts(found)
                     found.clear()
