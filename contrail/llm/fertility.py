@@ -135,18 +135,24 @@ def quality_verdicts(docs: DataFrame, tokenizer: str, reach: float = 4.0, least_
 
     A band reaches from the quartiles of a language's texts, reach times as
     far as the quartiles are apart, or a tenth of the median if that is more.
-    Short texts scatter by chance, so texts under least_tokens tokens neither
-    set nor leave bands; nor do those of a language without longer texts. Null
-    languages form one of their own.
+    Texts under least_tokens tokens scatter by chance, and a single number or
+    address weighs much in them. They don't set bands and are judged by wider
+    ones: the reach grows with the square root of what they lack to the median
+    length of their language, and their entropy may be lower by as many bits as
+    they have fewer tokens to choose. A text without tokens, or of a language
+    without longer texts, leaves no band. Null languages form one of their own.
     """
     measured = written(text_measures(docs, tokenizer), "measures")
     quartiles = (measured.where(F.col("n_tokens") >= least_tokens).groupBy(F.col("lang").alias("of"))
-                 .agg(*[F.percentile_approx(m, [0.25, 0.5, 0.75], 1_000).alias(f"{m}_at") for m in MEASURES]))
+                 .agg(*[F.percentile_approx(m, [0.25, 0.5, 0.75], 1_000).alias(f"{m}_at") for m in MEASURES],
+                      F.percentile_approx("n_tokens", 0.5, 1_000).alias("usual_tokens")))
+    lack = F.when(F.col("n_tokens").between(1, least_tokens - 1), F.col("usual_tokens") / F.col("n_tokens")).otherwise(1.0)
     outside = F.lit(0)
     for measure in MEASURES:
         at = F.col(f"{measure}_at")
-        spread = F.greatest(reach * (at[2] - at[0]), at[1] / 10, F.lit(0.02))
-        outside += F.coalesce((~F.col(measure).between(at[0] - spread, at[2] + spread)).cast("int"), F.lit(0))
+        spread = F.greatest(reach * (at[2] - at[0]), at[1] / 10, F.lit(0.02)) * F.sqrt(lack)
+        fewer_bits = F.log2(lack) if measure == "token_entropy" else F.lit(0.0)
+        outside += F.coalesce((~F.col(measure).between(at[0] - spread - fewer_bits, at[2] + spread)).cast("int"), F.lit(0))
     return (measured.join(quartiles, F.col("lang").eqNullSafe(F.col("of")), "left")
-            .withColumn("outside", F.when(F.col("n_tokens") >= least_tokens, outside).otherwise(0))
+            .withColumn("outside", F.when(F.col("n_tokens") > 0, outside).otherwise(0))
             .select(*measured.columns, "outside"))
