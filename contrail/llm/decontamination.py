@@ -153,7 +153,7 @@ def _items(benchmark: DataFrame, part: int, parts: int) -> list[tuple[str, np.nd
             zip(rows.column("item_id").to_pylist(), words.bounds, words.bounds[1:], strict=False)]
 
 
-def benchmark_spans(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 20_000_000) -> DataFrame:
+def benchmark_spans(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 4_000_000) -> DataFrame:
     """doc_id, text_key, n_words, spans and items for every row of docs.
 
     A window is 13 consecutive words of an item of benchmark (item_id, text),
@@ -162,13 +162,14 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, part_bytes: int = 20_
     windows cover, items the sorted ids they belong to. text_key tells rows
     that repeat a doc_id apart. Null texts have no words; items with null id
     or text are ignored, and so are other columns. A benchmark of more than
-    part_bytes is matched in parts, each small enough for a worker.
+    part_bytes is matched in parts; the automaton of one takes about a hundred
+    times its text, which a worker holds.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     return _marked(rows, benchmark, part_bytes).drop("text")
 
 
-def _marked(rows: DataFrame, benchmark: DataFrame, part_bytes: int = 20_000_000) -> DataFrame:
+def _marked(rows: DataFrame, benchmark: DataFrame, part_bytes: int = 4_000_000) -> DataFrame:
     """rows, which have a text, with n_words, spans and items."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // part_bytes) or 1
