@@ -234,11 +234,12 @@ class ModelRun:
     metrics: DataFrame
 
 
-def run_flight_delay_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> ModelRun:
+def run_flight_delay_model(spark: SparkSession, tables_dir: str, out: str | None = None, **grid) -> ModelRun:
     """The whole job: clean, profile, split, then cross-validate the full
     pipeline (selection, indexing, forest refitted per fold), refit the best
     setting on all training rows and score the held-out rows. Each result is
-    written to its own table under ``out``, by default a fresh work folder."""
+    written to its own table under ``out``, by default a fresh work folder.
+    ``grid`` goes to the grid search."""
     out = out or fresh_dir(spark, "flight-delay-model")
 
     def stored(name: str, table: DataFrame) -> DataFrame:
@@ -249,7 +250,7 @@ def run_flight_delay_model(spark: SparkSession, tables_dir: str, out: str | None
     data = M.labelled(_complete(spark, tables_dir))
     train, test = M.split(data)
     train = M.spread(M.with_folds(train)).persist(StorageLevel.MEMORY_AND_DISK)
-    g, best = M.cross_validate(train, M.preparation())
+    g, best = M.cross_validate(train, M.preparation(), **grid)
     train.unpersist()
     selector, forest = best.stages[0], best.stages[-1]
     imp = forest.featureImportances.toArray().tolist()
@@ -268,27 +269,28 @@ def flight_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_flight_delay_model(spark, tables_dir).metrics
 
 
-def csv_to_delay_model(spark: SparkSession, csv_dir: str, out: str | None = None) -> DataFrame:
+def csv_to_delay_model(spark: SparkSession, csv_dir: str, out: str | None = None, **grid) -> DataFrame:
     """From a folder of on-time CSV files to a model of arrival delay.
 
     Lands the files as ``flight_rows.parquet`` under ``out``, by default a fresh
     work folder, with malformed lines set aside, then writes the tables of
     :func:`run_flight_delay_model` beside it. Returns its metrics and the number
-    of rows staged and of those complete enough to train on."""
+    of rows staged and of those complete enough to train on. ``grid`` goes to
+    the grid search."""
     out = out or fresh_dir(spark, "csv-to-delay-model")
     staged = stage_flight_files(spark, csv_dir, f"{out}/flight_rows.parquet")
-    metrics = run_flight_delay_model(spark, out, out).metrics
+    metrics = run_flight_delay_model(spark, out, out, **grid).metrics
     return metrics.select(F.lit(staged.count()).cast("long").alias("staged_rows"),
                           F.lit(_complete(spark, out).count()).cast("long").alias("complete_rows"), "*")
 
 
-def next_year_delay_forecast(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def next_year_delay_forecast(spark: SparkSession, tables_dir: str, out: str | None = None, **grid) -> DataFrame:
     """Does the model still hold a year on? Fit and tune it on all years before
     the latest, score every flight of that year, and report the errors by month.
 
     Levels unseen in training score like the level without a slot. The scored
     flights are written to ``out``, by default a fresh work folder. Records of a
-    single year give no rows."""
+    single year give no rows. ``grid`` goes to the grid search."""
     c = _complete(spark, tables_dir)
     if "Year" not in c.columns:  # a single year is a constant column, which was pruned
         return spark.createDataFrame([], "Month int, n_rows long, mean_arr_delay double, depdelay_rmse double, model_rmse double, model_bias double")
@@ -297,7 +299,7 @@ def next_year_delay_forecast(spark: SparkSession, tables_dir: str, out: str | No
     latest = c.agg(F.max("Year")).first()[0]
     data = M.labelled(c)
     train = M.spread(M.with_folds(data.where(F.col("Year") < latest))).persist(StorageLevel.MEMORY_AND_DISK)
-    _, best = M.cross_validate(train, M.preparation())
+    _, best = M.cross_validate(train, M.preparation(), **grid)
     train.unpersist()
     out = out or fresh_dir(spark, "next-year-forecasts")
     (best.transform(data.where(F.col("Year") == latest)).select("Month", "DepDelay", "label", "prediction")
