@@ -15,7 +15,7 @@ from contrail.operators.history import disruption_days
 from contrail.operators.network import transfer_airports
 from contrail.operators.cleaning import FLIGHT_COLUMNS
 from contrail.operators.profiling import approx_distinct_counts, distinct_counts
-from contrail.session import fresh_dir, read_table, shared_table
+from contrail.session import fresh_dir, read_table, shared_table, small_tasks
 
 
 def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +41,9 @@ def flight_record_dedup(spark: SparkSession, tables_dir: str, out_dir: str | Non
     jobs can start from the deduplicated table instead of the raw one.
     """
     out = out_dir or fresh_dir(spark, "flight-records-dedup")
-    quality.distinct_records(raw_flights(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    raw = raw_flights(spark, tables_dir)
+    with small_tasks(spark, raw.count()):
+        quality.distinct_records(raw).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -146,8 +148,10 @@ def flight_record_validation(spark: SparkSession, tables_dir: str, out_dir: str
     from the written records.
     """
     out = out_dir or fresh_dir(spark, "flight-record-validation")
-    checked = quality.with_reasons(distinct_flights(spark, tables_dir), read_table(spark, tables_dir, "airports"))
-    quality.write_checked(checked, out, "clean")
+    records = distinct_flights(spark, tables_dir)
+    checked = quality.with_reasons(records, read_table(spark, tables_dir, "airports"))
+    with small_tasks(spark, records.count()):
+        quality.write_checked(checked, out, "clean")
     return quality.reason_counts(spark.read.parquet(out))
 
 
