@@ -181,7 +181,8 @@ def tail_turnarounds(records: DataFrame, planes: DataFrame) -> DataFrame:
     legs, day, order = aircraft_days(records, planes)
     linked = neighbours_in_order(legs, day, order,
                                  previous={"prev_arr_delay": parse_decimal("ArrDelay")},
-                                 position="leg_no")
+                                 position="leg_no",
+                                 keep=[*day, "CRSDepTime", "FlightNum", "origin", "DepDelay", "UniqueCarrier"])
     return linked.select(
         "TailNum", "Year", "Month", "DayofMonth", "leg_no",
         "CRSDepTime", "FlightNum", "origin",
@@ -344,7 +345,8 @@ def hub_propagation(records: DataFrame, planes: DataFrame, late_minutes: float =
     legs, day, order = aircraft_days(records, planes)
     linked = (neighbours_in_order(legs, day, order,
                                   following={"next_origin": F.col("origin"),
-                                             "next_dep": parse_decimal("DepDelay")})
+                                             "next_dep": parse_decimal("DepDelay")},
+                                  keep=["Diverted", "Dest", "CRSArrTime"])
               .select("Diverted", tidy_code("Dest").alias("airport"), hhmm_hour("CRSArrTime").alias("hour"),
                       "next_origin", "next_dep")
               .where((F.col("Diverted") == 0) & (F.col("next_origin") == F.col("airport"))))

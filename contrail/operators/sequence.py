@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from contrail.session import work_root
 
 _SLICE = "__slice"
+_PLACE = "__place"
 _RN = "__rn"
 _N = "__n"
 
@@ -34,7 +35,8 @@ def neighbours_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Col
                         previous: dict[str, Column] | None = None,
                         following: dict[str, Column] | None = None,
                         position: str | None = None,
-                        slices: int | None = None) -> DataFrame:
+                        slices: int | None = None,
+                        keep: Sequence[str] | None = None) -> DataFrame:
     """Add, to every row of ``df``, values of the previous and the following
     row of its group in ``order``, and optionally its 1-based position.
 
@@ -44,7 +46,9 @@ def neighbours_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Col
     whose value is taken from the previous row (``lag``); ``following`` does
     the same for the next row (``lead``). The result equals the single-window
     form ``lag(expr).over(w)`` / ``lead(expr).over(w)`` / ``row_number()``.
+    Of the other columns, those in ``keep`` are returned, by default all.
     """
+    keep = list(df.columns if keep is None else keep)
     previous = previous or {}
     following = following or {}
     spark = df.sparkSession
@@ -55,10 +59,14 @@ def neighbours_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Col
     next_src = {f"__f_{k}": v for k, v in zip(following, following.values())}
     base = df.select("*", *[v.alias(k) for k, v in {**prev_src, **next_src}.items()])
     work_root(spark)
-    ranged = (base.repartitionByRange(n, *keys).withColumn(_SLICE, F.spark_partition_id())
+    # Sorted once, a row's place stands for all columns of the order, which then
+    # needn't be stored and shuffled again.
+    ranged = (base.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+              .select(*dict.fromkeys([*group, *keep]), *prev_src, *next_src, _SLICE, _PLACE)
               .checkpoint(eager=True))
 
-    in_slice = Window.partitionBy(_SLICE, *group).orderBy(*order)
+    in_slice = Window.partitionBy(_SLICE, *group).orderBy(_PLACE)
     whole_slice = Window.partitionBy(_SLICE, *group)
     local = ranged.select(
         "*",
@@ -104,7 +112,7 @@ def neighbours_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Col
 
     is_first = F.col(f"l.{_RN}") == 1
     is_last = F.col(f"l.{_RN}") == F.col(f"l.{_N}")
-    out = [F.col(f"l.{c}") for c in df.columns]
+    out = [F.col(f"l.{c}") for c in keep]
     for name, k in zip(previous, prev_src):
         out.append(F.when(is_first, F.col(f"e.__last_before.{k}")).otherwise(F.col(f"l.{k}_in")).alias(name))
     for name, k in zip(following, next_src):

@@ -45,3 +45,12 @@ def test_hot_group_spans_slices(spark):
     slices = (df.repartitionByRange(16, *keys).where(F.col("tail") == "HOT")
               .select(F.spark_partition_id().alias("s")).distinct().count())
     assert slices > 4
+
+
+def test_only_the_columns_asked_for_are_kept(spark):
+    rows = [("a", i // 2, i, f"note {i}") for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, minute int, tie int, note string").repartition(5)
+    found = neighbours_in_order(df, ["g"], [F.col("minute").asc(), F.col("tie").asc()], previous={"before": F.col("tie")},
+                                position="place", slices=4, keep=["note"])
+    assert found.columns == ["note", "before", "place"]
+    assert {tuple(r) for r in found.collect()} == {(f"note {i}", i - 1 if i else None, i + 1) for i in range(40)}
