@@ -46,3 +46,15 @@ def test_positions_follow_the_order(spark):
     ranked = write_ranked(rows, "value", fresh_dir(spark, "ranked")).orderBy("position").collect()
     assert [r.position for r in ranked] == list(range(1000))
     assert [r.value for r in ranked] == sorted(r.value for r in ranked)
+
+def test_a_batch_writes_each_deadline_day_once(spark):
+    # 20 days of 50 departures each, made up for the test
+    source, out = fresh_dir(spark, "reports"), fresh_dir(spark, "alerts")
+    (spark.range(1000).selectExpr(
+        "id AS report_id", "id AS flight_id", "'DEPARTED' AS status", "timestamp_seconds(1200000000 + id % 20 * 86400) AS event_time",
+        "timestamp_seconds(1200000000 + id % 20 * 86400) AS received_at", "'AA' AS carrier", "1 AS flight_num", "'JFK' AS origin", "'LAX' AS dest")
+     .write.parquet(source))
+    found = run_missing_arrivals(spark, source, out, fresh_dir(spark, "checkpoint"))
+    assert found.count() == 950  # the last day's deadline has not passed
+    files = spark.read.parquet(f"{out}/flights").groupBy("deadline_day").agg(F.count_distinct("_metadata.file_path").alias("n")).collect()
+    assert [r.n for r in files] == [1] * 20
