@@ -28,3 +28,11 @@ def test_tasks_grow_in_number_not_in_size(spark):
     with small_tasks(spark, 10):
         assert spark.conf.get(shuffles) == before[1]
     assert (spark.conf.get(scans), spark.conf.get(shuffles)) == before
+
+
+def test_merged_parts_stay_small(spark):
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(merged)
+    with small_tasks(spark, 10):
+        assert spark.conf.get(merged) == str(16 << 20)
+    assert spark.conf.get(merged) == before
