@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import functions as F
 
 from contrail.operators import model as M
-from contrail.operators.features import fit_layout
+from contrail.operators.features import encode_scalars, fit_layout
+from contrail.operators.selection import chi_square_scores, fit_parts, selected_slots
 from contrail.plans import cleaned, model
 
 FORBIDDEN = {"ArrTime", "ActualElapsedTime", "AirTime", "TaxiIn", "Diverted", "CarrierDelay", "WeatherDelay",
@@ -58,3 +59,25 @@ def test_grid_search_picks_the_lowest_error_and_refits(spark, sf0001):
     assert [s[:2] for s in result.settings] == [(2, 1), (2, 4), (3, 1), (3, 4)]
     assert result.best == min(result.settings, key=lambda s: s[2])[:2]
     assert best.stages[-1].getNumTrees == result.best[0]
+
+
+def test_selections_of_many_folds_share_their_passes_and_keep_to_their_own_rows(spark, sf0001):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(label):
+        seen.add(1)
+        return label
+
+    data = M.labelled(cleaned.complete_flight_rows(spark, sf0001)).withColumn("fold", F.pmod("Distance", F.lit(3)).cast("int")).localCheckpoint()
+    far = F.col("Distance") > 1000  # has bins of its own
+    parts = [F.col("fold") != 0, F.col("fold") != 1, far, F.lit(True)]
+    fit_parts(data.withColumn("label", noted("label")), "label", parts[-1:])
+    for_one = seen.value
+    fitted = fit_parts(data.withColumn("label", noted("label")), "label", parts)
+    assert seen.value == 2 * for_one  # more parts need no more passes
+    for part, (layout, slots) in zip(parts, fitted, strict=True):
+        rows = data.where(part)
+        alone = fit_layout(rows.drop("label"))
+        assert layout == alone
+        assert slots == selected_slots(chi_square_scores(encode_scalars(rows, alone.edges), alone, "label"))
